@@ -2,7 +2,10 @@
 
 Every function here returns a Column built from Spark's built-in
 functions, so it runs inside the JVM and can be used inside higher-order
-functions such as ``transform`` over attribute lists.
+functions such as ``transform`` over attribute lists.  Expressions are kept
+small on purpose: a value that is needed several times is bound once with
+:func:`let` instead of being repeated, because repeated subtrees multiply
+the size of the plan Catalyst has to optimize.
 
 Text rules:
   * stringValue as is; boolValue as ``true`` / ``false``; intValue in decimal;
@@ -11,127 +14,152 @@ Text rules:
     (``1e+21``, ``1e-7``), with ``NaN``, ``Infinity`` and ``-Infinity``;
   * bytesValue as standard padded base64;
   * arrayValue and kvlistValue as compact JSON of the plain values, with
-    object keys sorted;
+    object keys sorted (two levels deep; deeper values keep their
+    OTLP/JSON text);
   * ``''`` when no member is set.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Nested OTLP/JSON value as the text parser sees it: nested values stay text.
+# A nested OTLP/JSON value as the text parser sees it: 64-bit integers are
+# strings, bytes are base64 text, and values nested one level deeper stay
+# raw JSON text.
 _NESTED_VALUE = (
     "struct<stringValue:string,boolValue:boolean,intValue:string,doubleValue:double,"
     "bytesValue:string,arrayValue:string,kvlistValue:string>"
 )
 _ARRAY_SCHEMA = f"struct<values:array<{_NESTED_VALUE}>>"
 _KVLIST_SCHEMA = f"struct<values:array<struct<key:string,value:{_NESTED_VALUE}>>>"
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
 
-# How many levels of arrays and key-value lists inside one attribute are
-# rendered; deeper values are kept as their OTLP/JSON text.
-NESTED_DEPTH = 4
+# Levels of arrays and key-value lists inside one attribute that are
+# rendered as plain JSON; deeper values keep their OTLP/JSON text.
+NESTED_DEPTH = 2
 
+# Java's Double.toString in exponent form: sign, first digit, other digits, exponent.
+_JAVA_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 
-def double_text(d: Column) -> Column:
-    """Shortest round-trip text of a double, in ECMAScript number form."""
-    s = d.cast("string")  # JVM form: 123.45, 1.0E-7, 1.2345678E7, NaN, Infinity
-    sci = F.instr(s, "E") > 0
-    mant = F.regexp_replace(F.when(sci, F.substring_index(s, "E", 1)).otherwise(s), "^-", "")
-    exp10 = F.when(sci, F.substring_index(s, "E", -1).cast("int")).otherwise(F.lit(0))
-    int_part = F.substring_index(mant, ".", 1)
-    all_digits = F.concat(int_part, F.substring_index(mant, ".", -1))
-    leading = F.length(F.regexp_extract(all_digits, "^(0*)", 1))
-    digits = F.regexp_replace(F.regexp_replace(all_digits, "^0+", ""), "0+$", "")
-    # value = 0.<digits> * 10^point
-    point = F.length(int_part) + exp10 - leading
-    k = F.length(digits)
-    plain = (
-        F.when(point >= k, F.concat(digits, F.repeat(F.lit("0"), point - k)))
-        .when(point > 0, F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, F.lit(400))))
-        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda binding)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _ecma_from_java_sci(p: Column) -> Column:
+    """p = struct(sign, digits, e): digits has no trailing zeros, value = d.ddd x 10^e."""
+    digits, e = p["digits"], p["e"]
+    n = F.length(digits)
+    plain_big = F.when(n <= e + 1, F.rpad(digits, e + 1, "0")).otherwise(
+        F.concat(digits.substr(F.lit(1), e + 1), F.lit("."), digits.substr(e + 2, F.lit(400)))
     )
-    e = point - 1
+    plain_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
     expo = F.concat(
-        F.when(k == 1, digits).otherwise(F.concat(digits.substr(1, 1), F.lit("."), digits.substr(2, 400))),
+        digits.substr(1, 1),
+        F.when(n > 1, F.concat(F.lit("."), digits.substr(F.lit(2), F.lit(400)))).otherwise(F.lit("")),
         F.lit("e"),
         F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
         F.abs(e).cast("string"),
     )
-    a = F.abs(d)
-    body = F.when(k == 0, F.lit("0")).when((a >= F.lit(1e-6)) & (a < F.lit(1e21)), plain).otherwise(expo)
-    return (
-        F.when(d.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(d) | (a == F.lit(float("inf"))), s)
-        .otherwise(F.concat(F.when(F.startswith(s, F.lit("-")), F.lit("-")).otherwise(F.lit("")), body))
-    )
+    body = F.when((e >= 7) & (e <= 20), plain_big).when((e >= -6) & (e < 0), plain_small).otherwise(expo)
+    return F.concat(p["sign"], body)
+
+
+def double_text(d: Column) -> Column:
+    """Shortest round-trip text of a double, in the form JSON encoders use.
+
+    Spark prints doubles with Java's ``Double.toString`` (``1.0``,
+    ``1.2345678E7``, ``1.0E-7``); this rewrites that text into ECMAScript
+    number form (``1``, ``12345678``, ``1e-7``).
+    """
+
+    def from_text(s: Column) -> Column:
+        sci = F.struct(
+            F.regexp_extract(s, _JAVA_SCI, 1).alias("sign"),
+            F.regexp_replace(
+                F.concat(F.regexp_extract(s, _JAVA_SCI, 2), F.regexp_extract(s, _JAVA_SCI, 3)), "0+$", ""
+            ).alias("digits"),
+            F.regexp_extract(s, _JAVA_SCI, 4).cast("int").alias("e"),
+        )
+        return (
+            F.when(F.instr(s, "E") == 0, F.regexp_replace(s, r"\.0$", ""))
+            .when(F.instr(s, "Infinity") > 0, s)
+            .otherwise(let(sci, _ecma_from_java_sci))
+        )
+
+    return F.when(d.isNotNull(), let(d.cast("string"), from_text))
 
 
 def json_quote(s: Column) -> Column:
-    """A string as a JSON string literal."""
-    arr = F.to_json(F.array(s))
-    return arr.substr(F.lit(2), F.length(arr) - 2)
+    """A string as a JSON string literal (NULL stays NULL)."""
+    return F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1)
+
+
+def _bool_text(b: Column) -> Column:
+    return F.when(b, F.lit("true")).when(~b, F.lit("false"))
 
 
 def _nested_json(value: Column, depth: int) -> Column:
-    """Compact JSON of one nested OTLP/JSON value (string members)."""
+    """Compact JSON of one value parsed from OTLP/JSON text."""
     if depth <= 0:
-        nested_array = value.arrayValue
-        nested_kv = value.kvlistValue
+        nested = [value.arrayValue, value.kvlistValue]
     else:
-        nested_array = _array_json(value.arrayValue, depth - 1)
-        nested_kv = _kvlist_json(value.kvlistValue, depth - 1)
-    return (
-        F.when(value.isNull(), F.lit("null"))
-        .when(value.stringValue.isNotNull(), json_quote(value.stringValue))
-        .when(value.boolValue.isNotNull(), F.when(value.boolValue, F.lit("true")).otherwise(F.lit("false")))
-        .when(value.intValue.isNotNull(), value.intValue)
-        .when(value.doubleValue.isNotNull(), double_text(value.doubleValue))
-        .when(value.bytesValue.isNotNull(), json_quote(value.bytesValue))
-        .when(value.arrayValue.isNotNull(), nested_array)
-        .when(value.kvlistValue.isNotNull(), nested_kv)
-        .otherwise(F.lit("null"))
+        nested = [_array_json(value.arrayValue, depth - 1), _kvlist_json(value.kvlistValue, depth - 1)]
+    return F.coalesce(
+        json_quote(value.stringValue),
+        _bool_text(value.boolValue),
+        value.intValue,
+        F.when(F.isnan(value.doubleValue), F.lit('"NaN"')).when(
+            F.abs(value.doubleValue) == F.lit(float("inf")),
+            F.when(value.doubleValue > 0, F.lit('"Infinity"')).otherwise(F.lit('"-Infinity"')),
+        ).otherwise(double_text(value.doubleValue)),
+        json_quote(value.bytesValue),
+        *nested,
+        F.lit("null"),
     )
 
 
 def _array_json(text: Column, depth: int) -> Column:
-    parsed = F.from_json(text, _ARRAY_SCHEMA)
+    """``{"values":[...]}`` OTLP/JSON text as a plain JSON array; NULL for NULL."""
+    parsed = F.from_json(text, _ARRAY_SCHEMA, _JSON_OPTIONS)
     rendered = F.concat(
-        F.lit("["),
-        F.array_join(F.transform(F.coalesce(parsed["values"], F.array()), lambda v: _nested_json(v, depth)), ","),
-        F.lit("]"),
+        F.lit("["), F.array_join(F.transform(parsed["values"], lambda v: _nested_json(v, depth)), ","), F.lit("]")
     )
-    return F.when(parsed.isNull(), text).otherwise(rendered)
+    return F.coalesce(rendered, text)
 
 
 def _kvlist_json(text: Column, depth: int) -> Column:
-    parsed = F.from_json(text, _KVLIST_SCHEMA)
+    """``{"values":[{"key":..,"value":..}]}`` text as a JSON object with sorted keys."""
+    parsed = F.from_json(text, _KVLIST_SCHEMA, _JSON_OPTIONS)
     pairs = F.array_sort(
         F.transform(
-            F.coalesce(parsed["values"], F.array()),
-            lambda kv: F.struct(kv.key.alias("k"), _nested_json(kv.value, depth).alias("v")),
+            parsed["values"],
+            lambda kv: F.struct(F.coalesce(kv.key, F.lit("")).alias("k"), _nested_json(kv.value, depth).alias("v")),
         )
     )
     rendered = F.concat(
         F.lit("{"),
-        F.array_join(F.transform(pairs, lambda p: F.concat(json_quote(F.coalesce(p.k, F.lit(""))), F.lit(":"), p.v)), ","),
+        F.array_join(F.transform(pairs, lambda p: F.concat(json_quote(p.k), F.lit(":"), p.v)), ","),
         F.lit("}"),
     )
-    return F.when(parsed.isNull(), text).otherwise(rendered)
+    return F.coalesce(rendered, text)
 
 
 def attribute_text(value: Column) -> Column:
     """Text of one typed attribute value (the ANY struct); '' when unset."""
-    return (
-        F.when(value.isNull(), F.lit(""))
-        .when(value.stringValue.isNotNull(), value.stringValue)
-        .when(value.boolValue.isNotNull(), F.when(value.boolValue, F.lit("true")).otherwise(F.lit("false")))
-        .when(value.intValue.isNotNull(), value.intValue.cast("string"))
-        .when(value.doubleValue.isNotNull(), double_text(value.doubleValue))
-        .when(value.bytesValue.isNotNull(), F.base64(value.bytesValue))
-        .when(value.arrayValue.isNotNull(), _array_json(value.arrayValue, NESTED_DEPTH))
-        .when(value.kvlistValue.isNotNull(), _kvlist_json(value.kvlistValue, NESTED_DEPTH))
-        .otherwise(F.lit(""))
+    return F.coalesce(
+        value.stringValue,
+        _bool_text(value.boolValue),
+        value.intValue.cast("string"),
+        double_text(value.doubleValue),
+        F.base64(value.bytesValue),
+        _array_json(value.arrayValue, NESTED_DEPTH - 1),
+        _kvlist_json(value.kvlistValue, NESTED_DEPTH - 1),
+        F.lit(""),
     )
 
 
@@ -143,17 +171,24 @@ def attribute_entries(attrs: Column) -> Column:
     )
 
 
+def last_of_each_key(attrs: Column) -> Column:
+    """The entries of an attribute list whose key does not occur again later.
+
+    Entries with a NULL key are left out, since they cannot be map keys.
+    """
+    keys = F.transform(F.coalesce(attrs, F.array()), lambda a: a.key)
+    return F.filter(
+        F.coalesce(attrs, F.array()),
+        lambda a, i: a.key.isNotNull() & ~F.exists(F.slice(keys, i + 2, F.size(keys)), lambda k: k == a.key),
+    )
+
+
 def attribute_map(attrs: Column, drop_empty: bool = False) -> Column:
     """Attribute list as a text map; the last of repeated keys wins.
 
-    Entries with a NULL key cannot be map keys and are left out.  With
-    ``drop_empty`` entries whose text is '' are removed after the merge.
+    With ``drop_empty`` entries whose text is '' are removed after the merge.
     """
-    entries = F.filter(attribute_entries(attrs), lambda e: e.key.isNotNull())
-    keys = F.transform(entries, lambda e: e.key)
-    # keep an entry only if its key does not occur again later in the list
-    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(keys, i + 2, F.size(keys)), lambda k: k == e.key))
-    m = F.map_from_entries(last)
+    m = F.map_from_entries(attribute_entries(last_of_each_key(attrs)))
     if drop_empty:
         m = F.map_filter(m, lambda k, v: v != F.lit(""))
     return F.coalesce(m, F.create_map().cast("map<string,string>"))

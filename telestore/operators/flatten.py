@@ -93,30 +93,37 @@ def point_count(m: Column) -> Column:
 
 
 def with_metric_entries(resources: DataFrame, dedup_names: bool = True) -> DataFrame:
-    """Add ``entries``: array<struct<scope_pos, m, kept>> for each resource.
+    """Add ``entries``: array<struct<scope_pos, m, first_pos, kept>> for each resource.
 
-    ``kept`` is true for the first entry of each name within the resource
-    (NULL counts as ''); an untyped or empty metric still claims its name.
-    With ``dedup_names=False`` every entry is kept.
+    ``first_pos`` is the position of the first entry with the same name
+    within the resource (NULL counts as ''); ``kept`` is true for that first
+    entry.  An untyped or empty metric still claims its name.  With
+    ``dedup_names=False`` every entry is kept.
     """
     raw = resources.withColumn("entries", _entries(F.col("rm")))
     if not dedup_names:
         return raw.withColumn(
-            "entries", F.transform("entries", lambda e: F.struct(e.scope_pos, e.m, F.lit(True).alias("kept")))
+            "entries",
+            F.transform(
+                "entries", lambda e, i: F.struct(e.scope_pos, e.m, i.alias("first_pos"), F.lit(True).alias("kept"))
+            ),
         )
     names = F.transform("entries", lambda e: F.coalesce(e.m["name"], F.lit("")))
     raw = raw.withColumn("_names", names)
-    return raw.withColumn(
+    first = raw.withColumn(
         "entries",
         F.transform(
             "entries",
-            lambda e, i: F.struct(
+            lambda e: F.struct(
                 e.scope_pos,
                 e.m,
-                (F.array_position(F.col("_names"), F.coalesce(e.m["name"], F.lit(""))) == i + 1).alias("kept"),
+                (F.array_position(F.col("_names"), F.coalesce(e.m["name"], F.lit(""))) - 1).cast("int").alias("first_pos"),
             ),
         ),
     ).drop("_names")
+    return first.withColumn(
+        "entries", F.transform("entries", lambda e, i: F.struct(e.scope_pos, e.m, e.first_pos, (e.first_pos == i).alias("kept")))
+    )
 
 
 def kept_point_count(entries: Column) -> Column:

@@ -104,6 +104,12 @@ POINTS = (
     "ts timestamp, val double, tags map<string,string>, fields map<string,string>, bucket int, "
     "db string, ts_date date, batch_id string"
 )
+# Columns of stored points as readers see them, for request and file lineage.
+POINT_COLUMNS = [
+    "request_id", "received_at", "resource_pos", "metric_pos", "point_pos", "db", "metric",
+    "metric_type", "ts", "val", "tags", "fields", "bucket", "ts_date",
+]
+FILE_POINT_COLUMNS = ["file_path", "line_no"] + POINT_COLUMNS[2:]
 POINT_PARTITIONS = ["db", "ts_date", "batch_id"]
 
 # Registry: one row per column of each metric table.
@@ -113,7 +119,7 @@ REGISTRY = (
 )
 
 REJECTS = (
-    "request_id bigint, received_at timestamp, file_path string, line_no bigint, "
+    "request_id bigint, received_at timestamp, sender string, file_path string, line_no bigint, "
     "resource_pos int, metric_pos int, reason string, n_points bigint, payload string, batch_id string"
 )
 

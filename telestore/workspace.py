@@ -28,9 +28,23 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_made_here: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work root for one run of a job."""
     path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    _made_here.add(path)
     return path
+
+
+def made_in_this_run(path: str) -> bool:
+    """Whether ``path`` lies in a folder that :func:`new_run_dir` made in this process.
+
+    Jobs delete files only there; a store handed in from elsewhere is never
+    deleted from.
+    """
+    path = path.rstrip("/")
+    return any(path == root or path.startswith(root + "/") for root in _made_here)
