@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telestore.operators.registry import (
@@ -73,8 +73,14 @@ def ingest_batch(
     batch_id: str,
     options: IngestOptions = IngestOptions(),
     extra_rejects: DataFrame | None = None,
+    points_batch: Column | None = None,
 ) -> None:
-    """Store one batch of requests in the store at ``root`` (see module docs)."""
+    """Store one batch of requests in the store at ``root`` (see module docs).
+
+    ``points_batch`` optionally spreads the points over several batch
+    partitions named by a column (such as the arrival hour), all sorting
+    after ``batch_id``; registry, rejects and counts stay under ``batch_id``.
+    """
     if batch_id <= SEED_BATCH:
         raise ValueError(f"batch ids must sort after {SEED_BATCH!r}, got {batch_id!r}")
     order = list(options.order_cols)
@@ -89,16 +95,19 @@ def ingest_batch(
         layout.read_registry_rows(spark, root).where(F.col("batch_id") <= batch_id).select(*REGISTRY_COLUMNS)
     )
 
-    # 3. points; rows this batch held before (an earlier attempt) are measured first
-    stored = layout.read_points(spark, root).where(F.col("batch_id") == batch_id)
-    before = stored.groupBy("db", "metric").agg(F.count(F.lit(1)).alias("n_before")).checkpoint(eager=True)
-    layout.write_points(with_bucket(spark, points, registry), root, batch_id)
+    # 3. points
+    layout.write_points(with_bucket(spark, points, registry), root, batch_id if points_batch is None else points_batch)
 
-    # 4. rejects and counts
+    # 4. rejects and counts; rows_added is measured against the batch's last
+    # completed run, so a clean re-run adds 0 and a replay after a crash
+    # reports the batch's whole contribution once
     rejects = reject_rows(requests, options.dedup_names)
     if extra_rejects is not None:
         rejects = rejects.unionByName(extra_rejects, allowMissingColumns=True)
     layout.write_rejects(rejects, root, batch_id)
+    before = layout.read_counts(spark, root).where(F.col("batch_id") == batch_id).select(
+        "db", "metric", F.col("rows_in_batch").alias("n_before")
+    ).checkpoint(eager=True)
     after = (
         layout.read_points(spark, root)
         .where(F.col("batch_id") == batch_id)
@@ -106,7 +115,10 @@ def ingest_batch(
         .agg(F.count(F.lit(1)).alias("n_after"))
     )
     counts = after.join(before, ["db", "metric"], "full").select(
-        "db", "metric", (F.coalesce(F.col("n_after"), F.lit(0)) - F.coalesce(F.col("n_before"), F.lit(0))).alias("rows_added")
+        "db",
+        "metric",
+        (F.coalesce(F.col("n_after"), F.lit(0)) - F.coalesce(F.col("n_before"), F.lit(0))).alias("rows_added"),
+        F.coalesce(F.col("n_after"), F.lit(0)).alias("rows_in_batch"),
     )
     layout.write_counts(counts, root, batch_id)
 

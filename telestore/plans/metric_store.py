@@ -110,15 +110,17 @@ def retention_sweep(spark: SparkSession, data_dir: str, now: dt.datetime = NOW)
 
 
 def compact_closed_days(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
-    """Store the batch hour by hour, then rewrite each closed day into fewer files."""
+    """Store the batch as one small batch per arrival hour, then rewrite each closed day into fewer files.
+
+    The hourly batches are written by one job: every point goes to the
+    batch partition of its arrival hour.
+    """
     root = new_run_dir(spark, "store-hourly")
     seed_registry(spark, read_table(spark, data_dir, "table_columns"), root)
     requests = read_metric_requests(spark, data_dir)
     opts = IngestOptions(settings=edge_settings(spark, data_dir))
-    hours = [r["h"] for r in requests.select(F.date_trunc("hour", "received_at").alias("h")).distinct().orderBy("h").collect()]
-    for i, hour in enumerate(hours):
-        part = requests.where(F.date_trunc("hour", "received_at") == F.lit(hour))
-        ingest_batch(spark, part, root, f"b-{i:06d}", opts)
+    hourly = F.concat(F.lit("b-"), F.date_format(F.col("received_at"), "yyyyMMddHH"))
+    ingest_batch(spark, requests, root, "b-0000000000", opts, points_batch=hourly)
     return compact_days(spark, root, now)
 
 

@@ -47,7 +47,7 @@ _JSON_ANY = ANY.replace("intValue:bigint", "intValue:string")
 _JSON_ATTRS = f"array<struct<key:string,value:{_JSON_ANY}>>"
 JSON_RESOURCE_METRICS = (
     RESOURCE_METRICS.replace(ATTRS, _JSON_ATTRS)
-    .replace("TimeUnixNano:bigint", "TimeUnixNano:string")
+    .replace("UnixNano:bigint", "UnixNano:string")
     .replace("asInt:bigint", "asInt:string")
     .replace("count:bigint", "count:string")
 )
@@ -123,8 +123,10 @@ REJECTS = (
     "resource_pos int, metric_pos int, reason string, n_points bigint, payload string, batch_id string"
 )
 
+# Rows per table and batch: rows_in_batch is what the batch holds now,
+# rows_added what its latest run added to the table.
 TABLE_COUNTS = (
-    "db string, metric string, rows_added bigint, batch_id string")
+    "db string, metric string, rows_added bigint, rows_in_batch bigint, batch_id string")
 
 SPANS_STORED = (
     "trace_id string, span_id string, ts timestamp, duration_us bigint, "

@@ -6,14 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telestore.schemas import INPUT_TABLES
 
+# Tables whose rows carry enough work each (nested requests, spans, logs,
+# landing lines) that a scan yielding fewer tasks than cores is spread out.
+_SPREAD = {"metric_requests", "metric_payloads", "span_records", "log_records"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer tasks than cores.
+
+    Large inputs split into many file tasks and are left alone, so this
+    never adds a shuffle at scale; it only keeps a small, single-file input
+    from running its whole flatten in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table (``<data_dir>/<name>.parquet``), read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return spread_small_scan(df) if name in _SPREAD else df
 
 
 def read_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ declared schemas, so partition values such as ``007`` stay text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,13 +62,17 @@ def _write_batches(df: DataFrame, path: str, partitions: list[str]) -> None:
     )
 
 
-def _conform(df: DataFrame, schema: str, batch_id: str) -> DataFrame:
-    """Columns of ``schema`` in order; missing lineage columns become NULL."""
+def _conform(df: DataFrame, schema: str, batch_id: str | Column) -> DataFrame:
+    """Columns of ``schema`` in order; missing lineage columns become NULL.
+
+    ``batch_id`` is one batch name, or a column naming each row's batch.
+    """
     struct = StructType.fromDDL(schema)
+    batch = batch_id if isinstance(batch_id, Column) else F.lit(batch_id)
     cols = []
     for f in struct.fields:
         if f.name == "batch_id":
-            cols.append(F.lit(batch_id).alias("batch_id"))
+            cols.append(batch.alias("batch_id"))
         elif f.name in df.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
@@ -85,7 +89,7 @@ def points_path(root: str) -> str:
     return f"{root}/{POINTS_DIR}"
 
 
-def write_points(points: DataFrame, root: str, batch_id: str) -> None:
+def write_points(points: DataFrame, root: str, batch_id: str | Column) -> None:
     """Append one batch of points (replacing an earlier attempt of the same batch).
 
     ``points`` needs db, metric, metric_type, ts, val, tags, fields and
