@@ -1,37 +1,57 @@
 """Publish metric tables in the Spark catalog.
 
-Each service database becomes a catalog database and each metric table a
-view in it that lays the store's long points out wide (``ts``, ``val`` and
-one text column per registered tag and field).  The view reads the store
-in place, pruned to its database folder, so publishing copies no data and
-costs one catalog call per table; a table whose registry gained columns is
-replaced with the wider definition, and an unchanged one is left alone.
+The store's long points are registered once as a partitioned catalog
+table with its declared schema.  Each service database then becomes a
+catalog database and each metric table a view in it that lays that table's
+points out wide (``ts``, ``val`` and one text column per registered tag and
+field), pruned to its database partition.  Publishing copies no data: it
+costs one catalog call per new or widened table, made from a small thread
+pool, and a table whose columns did not change is left alone.
 """
 
 from __future__ import annotations
 
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telestore.operators.registry import safe_identifier, with_column_names
 from telestore.plans.ingest import registry_now
 from telestore.plans.metric_store import shared_store
+from telestore.schemas import POINT_PARTITIONS, POINTS
 from telestore.store import layout
 
+CATALOG_THREADS = 8
+# (catalog_db, catalog_table) -> fingerprint of the columns last published in this session
+_published: dict[tuple[str, str], str] = {}
+
 
 def _quote(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def view_sql(points_path: str, db: str, metric: str, columns: list[tuple[str, str, str]]) -> str:
+def register_store(spark: SparkSession, root: str) -> str:
+    """Register the store's points as a catalog table; returns its qualified name."""
+    digest = hashlib.sha256(root.encode()).hexdigest()[:12]
+    db = f"telestore_store_{digest}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION {_quote(root + '/catalog/' + db + '.db')}")
+    name = f"`{db}`.`points`"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({POINTS}) USING parquet "
+        f"PARTITIONED BY ({', '.join(POINT_PARTITIONS)}) LOCATION {_quote(layout.points_path(root))}"
+    )
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return name
+
+
+def view_sql(points_table: str, db: str, metric: str, columns: list[tuple[str, str, str]]) -> str:
     cols = ["ts", "val"]
     for key, role, name in columns:
         source = "tags" if role == "tag" else "fields"
         cols.append(f"coalesce({source}[{_quote(key)}], '') AS `{name}`")
-    return (
-        f"SELECT {', '.join(cols)} FROM parquet.`{points_path}` "
-        f"WHERE db = {_quote(db)} AND metric = {_quote(metric)}"
-    )
+    return f"SELECT {', '.join(cols)} FROM {points_table} WHERE db = {_quote(db)} AND metric = {_quote(metric)}"
 
 
 def publish_store(spark: SparkSession, root: str) -> DataFrame:
@@ -39,6 +59,7 @@ def publish_store(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row per table: its catalog names, column count and rows.
     """
+    points_table = register_store(spark, root)
     registry = with_column_names(registry_now(spark, root))
     counts = layout.read_points(spark, root).groupBy("db", "metric").agg(F.count(F.lit(1)).alias("n_rows"))
     tables = counts.join(registry, ["db", "metric"], "left").groupBy("db", "metric", "n_rows").agg(
@@ -48,21 +69,24 @@ def publish_store(spark: SparkSession, root: str) -> DataFrame:
         safe_identifier(F.col("db")).alias("catalog_db"),
         safe_identifier(F.col("metric")).alias("catalog_table"),
     ).checkpoint(eager=True)
-    points_path = layout.points_path(root)
-    rows = tables.collect()
+    # one row per table: the table list, never its points, reaches the driver
+    rows = tables.select("db", "metric", "cols", "catalog_db", "catalog_table").collect()
     existing_dbs = {d.name for d in spark.catalog.listDatabases()}
-    for r in rows:
-        cdb, ctable = r["catalog_db"], r["catalog_table"]
-        if cdb not in existing_dbs:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{cdb}` LOCATION {_quote(root + '/catalog/' + cdb + '.db')}")
-            existing_dbs.add(cdb)
+    for cdb in sorted({r["catalog_db"] for r in rows} - existing_dbs):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{cdb}` LOCATION {_quote(root + '/catalog/' + cdb + '.db')}")
+
+    def publish_one(r) -> None:
         columns = [(c["key"], c["role"], c["column_name"]) for c in r["cols"]]
-        want = ["ts", "val"] + [c[2] for c in columns]
-        name = f"`{cdb}`.`{ctable}`"
-        if spark.catalog.tableExists(f"{cdb}.{ctable}"):
-            if [f.name for f in spark.table(name).schema.fields] == want:
-                continue
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {view_sql(points_path, r['db'], r['metric'], columns)}")
+        sql = view_sql(points_table, r["db"], r["metric"], columns)
+        key = (r["catalog_db"], r["catalog_table"])
+        fingerprint = hashlib.sha256(sql.encode()).hexdigest()
+        if _published.get(key) == fingerprint and spark.catalog.tableExists(f"{key[0]}.{key[1]}"):
+            return
+        spark.sql(f"CREATE OR REPLACE VIEW `{key[0]}`.`{key[1]}` AS {sql}")
+        _published[key] = fingerprint
+
+    with ThreadPoolExecutor(CATALOG_THREADS) as pool:
+        list(pool.map(publish_one, rows))
     return tables.select(
         "db", "metric", "catalog_db", "catalog_table", (F.size("cols") + 2).cast("int").alias("n_columns"), "n_rows"
     )
