@@ -93,12 +93,18 @@ def write_points(points: DataFrame, root: str, batch_id: str | Column) -> None:
     """Append one batch of points (replacing an earlier attempt of the same batch).
 
     ``points`` needs db, metric, metric_type, ts, val, tags, fields and
-    bucket plus whatever lineage it has; ts_date is derived from ts.  No
-    shuffle is added: each task sorts its own rows so that it writes one
-    file per (db, day) it holds, clustered by metric, bucket and time.
+    bucket plus whatever lineage it has; ts_date is derived from ts.
+
+    One exchange groups rows by (db, day) with the ``rebalance`` hint:
+    adaptive execution splits a hot (db, day) over several tasks and packs
+    small ones together, so files stay near the advisory partition size
+    instead of every task writing a small file into every folder it
+    touches.  Within a task rows are sorted by metric, bucket and time, so
+    a table's series are clustered in row groups that filters can skip.
     """
     df = points.withColumn("ts_date", utc_date(F.col("ts")))
-    df = _conform(df, POINTS, batch_id).sortWithinPartitions(*POINT_PARTITIONS[:2], "metric", "bucket", "ts")
+    df = _conform(df, POINTS, batch_id).hint("rebalance", *POINT_PARTITIONS[:2])
+    df = df.sortWithinPartitions(*POINT_PARTITIONS[:2], "metric", "bucket", "ts")
     _write_batches(df, points_path(root), POINT_PARTITIONS)
 
 
