@@ -41,8 +41,8 @@ _JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
 # rendered as plain JSON; deeper values keep their OTLP/JSON text.
 NESTED_DEPTH = 2
 
-# Java's Double.toString in exponent form: sign, first digit, other digits, exponent.
-_JAVA_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+# Exponent form as printf's %e writes it: sign, first digit, other digits, exponent.
+_PRINTF_SCI = r"^(-?)([0-9])(?:\.([0-9]+))?e([-+][0-9]+)$"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -50,7 +50,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _ecma_from_java_sci(p: Column) -> Column:
+def _ecma_from_sci(p: Column) -> Column:
     """p = struct(sign, digits, e): digits has no trailing zeros, value = d.ddd x 10^e."""
     digits, e = p["digits"], p["e"]
     n = F.length(digits)
@@ -65,38 +65,51 @@ def _ecma_from_java_sci(p: Column) -> Column:
         F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
         F.abs(e).cast("string"),
     )
-    body = F.when((e >= 7) & (e <= 20), plain_big).when((e >= -6) & (e < 0), plain_small).otherwise(expo)
+    body = F.when((e >= 0) & (e <= 20), plain_big).when((e >= -6) & (e < 0), plain_small).otherwise(expo)
     return F.concat(p["sign"], body)
 
 
+def _shortest_sci(x: Column) -> Column:
+    """Fewest significant digits (1 to 17) whose %e text reads back as ``x``."""
+    candidates = F.transform(
+        F.sequence(F.lit(0), F.lit(16)),
+        lambda p: F.printf(F.concat(F.lit("%."), p.cast("string"), F.lit("e")), x),
+    )
+    return F.coalesce(
+        F.try_element_at(F.filter(candidates, lambda c: c.cast("double") == x), F.lit(1)),
+        F.element_at(candidates, -1),
+    )
+
+
 def double_text(d: Column) -> Column:
     """Shortest round-trip text of a double, in the form JSON encoders use.
 
-    Spark prints doubles with Java's ``Double.toString`` (``1.0``,
-    ``1.2345678E7``, ``1.0E-7``); this rewrites that text into ECMAScript
-    number form (``1``, ``12345678``, ``1e-7``).
+    Plain digits for magnitudes from 1e-6 up to 1e21 (``0.000001``,
+    ``12345678``), exponent form otherwise (``1e+21``, ``1.5e-7``); NaN,
+    Infinity and -Infinity as words; zero as ``0`` or ``-0``.
     """
 
-    def from_text(s: Column) -> Column:
-        sci = F.struct(
-            F.regexp_extract(s, _JAVA_SCI, 1).alias("sign"),
+    def from_sci(s: Column) -> Column:
+        parts = F.struct(
+            F.regexp_extract(s, _PRINTF_SCI, 1).alias("sign"),
             F.regexp_replace(
-                F.concat(F.regexp_extract(s, _JAVA_SCI, 2), F.regexp_extract(s, _JAVA_SCI, 3)), "0+$", ""
+                F.concat(F.regexp_extract(s, _PRINTF_SCI, 2), F.regexp_extract(s, _PRINTF_SCI, 3)), "0+$", ""
             ).alias("digits"),
-            F.regexp_extract(s, _JAVA_SCI, 4).cast("int").alias("e"),
-        )
-        return (
-            F.when(F.instr(s, "E") == 0, F.regexp_replace(s, r"\.0$", ""))
-            .when(F.instr(s, "Infinity") > 0, s)
-            .otherwise(let(sci, _ecma_from_java_sci))
+            F.regexp_extract(s, _PRINTF_SCI, 4).cast("int").alias("e"),
         )
+        return let(parts, _ecma_from_sci)
 
-    return F.when(d.isNotNull(), let(d.cast("string"), from_text))
+    special = F.isnan(d) | (F.abs(d) == F.lit(float("inf"))) | (d == F.lit(0.0))
+    return (
+        F.when(d.isNull(), F.lit(None).cast("string"))
+        .when(special, F.regexp_replace(d.cast("string"), r"\.0$", ""))
+        .otherwise(let(_shortest_sci(d), from_sci))
+    )
 
 
 def json_quote(s: Column) -> Column:
     """A string as a JSON string literal (NULL stays NULL)."""
-    return F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1)
+    return F.when(s.isNotNull(), F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1))
 
 
 def _bool_text(b: Column) -> Column:
@@ -179,7 +192,7 @@ def last_of_each_key(attrs: Column) -> Column:
     keys = F.transform(F.coalesce(attrs, F.array()), lambda a: a.key)
     return F.filter(
         F.coalesce(attrs, F.array()),
-        lambda a, i: a.key.isNotNull() & ~F.exists(F.slice(keys, i + 2, F.size(keys)), lambda k: k == a.key),
+        lambda a, i: a.key.isNotNull() & ~F.exists(F.slice(keys, i + 2, F.size(keys)), lambda k: k.eqNullSafe(a.key)),
     )
 
 
