@@ -6,4 +6,32 @@ tables; tests compare the Spark query with it.
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+# Readings of the sensors bound in each set; a sid bound twice counts once.
+PARAMETERIZED_QUERY_SQL = """
+SELECT b.set_name, r.ts, r.sid, r.value, r.flag
+FROM sensor_readings r
+JOIN (SELECT DISTINCT set_name, sid FROM sensor_bindings WHERE sid IS NOT NULL) b ON r.sid = b.sid
+"""
+
+# Every sensor reading, appended unchanged.
+BULK_APPEND_SQL = """
+SELECT ts, sid, value, flag FROM sensor_readings
+"""
+
+# One row per resource entry with its scope, metric-entry and attribute counts.
+EXPLODE_RESOURCES_SQL = """
+SELECT request_id, received_at, CAST(pos - 1 AS INTEGER) AS resource_pos,
+       CAST(len(coalesce(rm.scopeMetrics, [])) AS INTEGER) AS n_scopes,
+       CAST(coalesce(list_sum(list_transform(coalesce(rm.scopeMetrics, []), lambda s: len(coalesce(s.metrics, [])))), 0) AS INTEGER) AS n_metric_entries,
+       CAST(len(coalesce(rm.resource.attributes, [])) AS INTEGER) AS n_attributes
+FROM (
+  SELECT request_id, received_at, unnest(resourceMetrics) AS rm, generate_subscripts(resourceMetrics, 1) AS pos
+  FROM metric_requests
+)
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "parameterized_query": PARAMETERIZED_QUERY_SQL,
+    "bulk_append": BULK_APPEND_SQL,
+    "explode_resources": EXPLODE_RESOURCES_SQL,
+}
