@@ -14,7 +14,7 @@ Text rules:
     (``1e+21``, ``1e-7``), with ``NaN``, ``Infinity`` and ``-Infinity``;
   * bytesValue as standard padded base64;
   * arrayValue and kvlistValue as compact JSON of the plain values, with
-    object keys sorted (two levels deep; deeper values keep their
+    object keys sorted (the outer list; values nested inside it keep their
     OTLP/JSON text);
   * ``''`` when no member is set.
 """
@@ -26,20 +26,26 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A nested OTLP/JSON value as the text parser sees it: 64-bit integers are
-# strings, bytes are base64 text, and values nested one level deeper stay
-# raw JSON text.
+# A nested OTLP/JSON value as the text parser sees it: numbers keep their
+# JSON token text (a quoted 64-bit integer or a "NaN" string arrives without
+# its quotes), bytes are base64 text, and values nested one level deeper
+# stay raw JSON text.
 _NESTED_VALUE = (
-    "struct<stringValue:string,boolValue:boolean,intValue:string,doubleValue:double,"
+    "struct<stringValue:string,boolValue:boolean,intValue:string,doubleValue:string,"
     "bytesValue:string,arrayValue:string,kvlistValue:string>"
 )
-_ARRAY_SCHEMA = f"struct<values:array<{_NESTED_VALUE}>>"
-_KVLIST_SCHEMA = f"struct<values:array<struct<key:string,value:{_NESTED_VALUE}>>>"
+_NON_FINITE = ["NaN", "Infinity", "-Infinity"]
+# One element schema for both list shapes: array elements set the value
+# members, key-value entries set key and value.
+_LIST_SCHEMA = (
+    "struct<values:array<struct<key:string,value:" + _NESTED_VALUE + ","
+    + _NESTED_VALUE[len("struct<"):-1] + ">>>"
+)
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
 
 # Levels of arrays and key-value lists inside one attribute that are
 # rendered as plain JSON; deeper values keep their OTLP/JSON text.
-NESTED_DEPTH = 2
+NESTED_DEPTH = 1
 
 # Exponent form as printf's %e writes it: sign, first digit, other digits, exponent.
 _PRINTF_SCI = r"^(-?)([0-9])(?:\.([0-9]+))?e([-+][0-9]+)$"
@@ -81,29 +87,51 @@ def _shortest_sci(x: Column) -> Column:
     )
 
 
+def _java_parts(s: Column) -> Column:
+    """struct(sign, digits, e) from Java's Double.toString text (plain or ``E`` form)."""
+    unsigned = F.regexp_replace(s, "^-", "")
+    mantissa = F.substring_index(unsigned, "E", 1)
+    exp10 = F.when(F.instr(unsigned, "E") > 0, F.substring_index(unsigned, "E", -1).cast("int")).otherwise(F.lit(0))
+    int_part = F.substring_index(mantissa, ".", 1)
+    all_digits = F.concat(int_part, F.substring_index(mantissa, ".", -1))
+    leading = F.length(F.regexp_extract(all_digits, "^(0*)", 1))
+    return F.struct(
+        F.when(F.startswith(s, F.lit("-")), F.lit("-")).otherwise(F.lit("")).alias("sign"),
+        F.regexp_replace(F.regexp_replace(all_digits, "^0+", ""), "0+$", "").alias("digits"),
+        (F.length(int_part) - 1 - leading + exp10).alias("e"),
+    )
+
+
+def _printf_parts(s: Column) -> Column:
+    """struct(sign, digits, e) from printf's ``%e`` text."""
+    return F.struct(
+        F.regexp_extract(s, _PRINTF_SCI, 1).alias("sign"),
+        F.regexp_replace(
+            F.concat(F.regexp_extract(s, _PRINTF_SCI, 2), F.regexp_extract(s, _PRINTF_SCI, 3)), "0+$", ""
+        ).alias("digits"),
+        F.regexp_extract(s, _PRINTF_SCI, 4).cast("int").alias("e"),
+    )
+
+
 def double_text(d: Column) -> Column:
     """Shortest round-trip text of a double, in the form JSON encoders use.
 
     Plain digits for magnitudes from 1e-6 up to 1e21 (``0.000001``,
     ``12345678``), exponent form otherwise (``1e+21``, ``1.5e-7``); NaN,
-    Infinity and -Infinity as words; zero as ``0`` or ``-0``.
+    Infinity and -Infinity as words; zero as ``0`` or ``-0``.  Java's own
+    digits are used when there are at most 15 of them; longer ones can be
+    one digit too many on older JVMs, so those values search for the
+    fewest digits that read back to the same double.
     """
 
-    def from_sci(s: Column) -> Column:
-        parts = F.struct(
-            F.regexp_extract(s, _PRINTF_SCI, 1).alias("sign"),
-            F.regexp_replace(
-                F.concat(F.regexp_extract(s, _PRINTF_SCI, 2), F.regexp_extract(s, _PRINTF_SCI, 3)), "0+$", ""
-            ).alias("digits"),
-            F.regexp_extract(s, _PRINTF_SCI, 4).cast("int").alias("e"),
-        )
-        return let(parts, _ecma_from_sci)
+    def choose(parts: Column) -> Column:
+        return F.when(F.length(parts["digits"]) <= 15, parts).otherwise(let(_shortest_sci(d), _printf_parts))
 
     special = F.isnan(d) | (F.abs(d) == F.lit(float("inf"))) | (d == F.lit(0.0))
     return (
         F.when(d.isNull(), F.lit(None).cast("string"))
         .when(special, F.regexp_replace(d.cast("string"), r"\.0$", ""))
-        .otherwise(let(_shortest_sci(d), from_sci))
+        .otherwise(let(let(_java_parts(d.cast("string")), choose), _ecma_from_sci))
     )
 
 
@@ -116,50 +144,49 @@ def _bool_text(b: Column) -> Column:
     return F.when(b, F.lit("true")).when(~b, F.lit("false"))
 
 
-def _nested_json(value: Column, depth: int) -> Column:
+def _plain_json(value: Column, depth: int) -> Column:
     """Compact JSON of one value parsed from OTLP/JSON text."""
     if depth <= 0:
-        nested = [value.arrayValue, value.kvlistValue]
+        nested = F.coalesce(value.arrayValue, value.kvlistValue)
     else:
-        nested = [_array_json(value.arrayValue, depth - 1), _kvlist_json(value.kvlistValue, depth - 1)]
+        nested = _list_json(F.coalesce(value.arrayValue, value.kvlistValue), value.kvlistValue.isNotNull(), depth - 1)
     return F.coalesce(
         json_quote(value.stringValue),
         _bool_text(value.boolValue),
         value.intValue,
-        F.when(F.isnan(value.doubleValue), F.lit('"NaN"')).when(
-            F.abs(value.doubleValue) == F.lit(float("inf")),
-            F.when(value.doubleValue > 0, F.lit('"Infinity"')).otherwise(F.lit('"-Infinity"')),
-        ).otherwise(double_text(value.doubleValue)),
+        F.when(value.doubleValue.isin(*_NON_FINITE), json_quote(value.doubleValue)).otherwise(value.doubleValue),
         json_quote(value.bytesValue),
-        *nested,
+        nested,
         F.lit("null"),
     )
 
 
-def _array_json(text: Column, depth: int) -> Column:
-    """``{"values":[...]}`` OTLP/JSON text as a plain JSON array; NULL for NULL."""
-    parsed = F.from_json(text, _ARRAY_SCHEMA, _JSON_OPTIONS)
-    rendered = F.concat(
-        F.lit("["), F.array_join(F.transform(parsed["values"], lambda v: _nested_json(v, depth)), ","), F.lit("]")
-    )
-    return F.coalesce(rendered, text)
+def _list_json(text: Column, is_kvlist: Column, depth: int) -> Column:
+    """OTLP/JSON ``{"values":[...]}`` text as a plain JSON array, or as an object
+    with sorted keys when it is a key-value list; NULL for NULL.
 
+    Both shapes are read with one schema whose elements carry the value
+    members directly (array elements) and a key and value (list entries).
+    """
+    parsed = F.from_json(text, _LIST_SCHEMA, _JSON_OPTIONS)
+    pairs = F.transform(
+        parsed["values"],
+        lambda e: F.struct(
+            F.coalesce(e.key, F.lit("")).alias("k"),
+            F.when(is_kvlist, _plain_json(e.value, depth)).otherwise(_plain_json(e, depth)).alias("v"),
+        ),
+    )
 
-def _kvlist_json(text: Column, depth: int) -> Column:
-    """``{"values":[{"key":..,"value":..}]}`` text as a JSON object with sorted keys."""
-    parsed = F.from_json(text, _KVLIST_SCHEMA, _JSON_OPTIONS)
-    pairs = F.array_sort(
-        F.transform(
-            parsed["values"],
-            lambda kv: F.struct(F.coalesce(kv.key, F.lit("")).alias("k"), _nested_json(kv.value, depth).alias("v")),
+    def render(ps: Column) -> Column:
+        as_object = F.concat(
+            F.lit("{"),
+            F.array_join(F.transform(F.array_sort(ps), lambda p: F.concat(json_quote(p.k), F.lit(":"), p.v)), ","),
+            F.lit("}"),
         )
-    )
-    rendered = F.concat(
-        F.lit("{"),
-        F.array_join(F.transform(pairs, lambda p: F.concat(json_quote(p.k), F.lit(":"), p.v)), ","),
-        F.lit("}"),
-    )
-    return F.coalesce(rendered, text)
+        as_array = F.concat(F.lit("["), F.array_join(F.transform(ps, lambda p: p.v), ","), F.lit("]"))
+        return F.when(is_kvlist, as_object).otherwise(as_array)
+
+    return F.coalesce(F.when(pairs.isNotNull(), let(pairs, render)), text)
 
 
 def attribute_text(value: Column) -> Column:
@@ -170,8 +197,7 @@ def attribute_text(value: Column) -> Column:
         value.intValue.cast("string"),
         double_text(value.doubleValue),
         F.base64(value.bytesValue),
-        _array_json(value.arrayValue, NESTED_DEPTH - 1),
-        _kvlist_json(value.kvlistValue, NESTED_DEPTH - 1),
+        _list_json(F.coalesce(value.arrayValue, value.kvlistValue), value.kvlistValue.isNotNull(), NESTED_DEPTH - 1),
         F.lit(""),
     )
 

@@ -40,6 +40,27 @@ METRIC_REQUESTS = (
     f"request_id bigint, received_at timestamp, sender string, resourceMetrics {RESOURCE_METRICS}"
 )
 
+# The members the flatten, routing and registry read.  Reading with this
+# schema lets Parquet skip every other nested column (descriptions, units,
+# start times, counts, flags, scopes) and keeps plans over the nested type
+# small.
+_NARROW_NUMBER_POINT = f"struct<attributes:{ATTRS},timeUnixNano:bigint,asDouble:double,asInt:bigint>"
+_NARROW_DISTRIBUTION_POINT = f"struct<attributes:{ATTRS},timeUnixNano:bigint,sum:double>"
+_NARROW_METRIC = (
+    f"struct<name:string,metadata:{ATTRS},"
+    f"gauge:struct<dataPoints:array<{_NARROW_NUMBER_POINT}>>,"
+    f"sum:struct<dataPoints:array<{_NARROW_NUMBER_POINT}>>,"
+    f"histogram:struct<dataPoints:array<{_NARROW_DISTRIBUTION_POINT}>>,"
+    f"summary:struct<dataPoints:array<{_NARROW_DISTRIBUTION_POINT}>>,"
+    f"exponentialHistogram:struct<dataPoints:array<{_NARROW_DISTRIBUTION_POINT}>>>"
+)
+NARROW_RESOURCE_METRICS = (
+    f"array<struct<resource:struct<attributes:{ATTRS}>,scopeMetrics:array<struct<metrics:array<{_NARROW_METRIC}>>>>>"
+)
+NARROW_METRIC_REQUESTS = (
+    f"request_id bigint, received_at timestamp, sender string, resourceMetrics {NARROW_RESOURCE_METRICS}"
+)
+
 # OTLP/JSON writes 64-bit integers as quoted strings, so the text parser
 # reads them as strings and casts afterwards.  bytesValue is base64 text,
 # which the JSON reader decodes into binary directly.

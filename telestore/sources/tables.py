@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telestore.schemas import INPUT_TABLES
+from telestore.schemas import INPUT_TABLES, NARROW_METRIC_REQUESTS
 
 # Tables whose rows carry enough work each (nested requests, spans, logs,
 # landing lines) that a scan yielding fewer tasks than cores is spread out.
@@ -34,6 +34,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small_scan(df) if name in _SPREAD else df
 
 
-def read_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded metric export requests, one per row."""
-    return read_table(spark, data_dir, "metric_requests")
+def read_metric_requests(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:
+    """Decoded metric export requests, one per row.
+
+    By default only the members the jobs use are read; ``full`` reads every
+    member, for jobs that compare or keep whole request bodies.
+    """
+    if full:
+        return read_table(spark, data_dir, "metric_requests")
+    df = spark.read.schema(NARROW_METRIC_REQUESTS).parquet(table_path(data_dir, "metric_requests"))
+    return spread_small_scan(df)
