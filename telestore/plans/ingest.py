@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from telestore.operators.registry import (
     TableSettings,
@@ -85,15 +84,13 @@ def ingest_batch(
     if batch_id <= SEED_BATCH:
         raise ValueError(f"batch ids must sort after {SEED_BATCH!r}, got {batch_id!r}")
     order = list(options.order_cols)
-    # the routed points feed both the registry pass and the write; they are
-    # kept (spilling to disk as needed) for the length of this batch, and
-    # recomputed from the input should an executor holding them be lost
+    # the routed points feed the registry pass, the bucket join and the
+    # write; they are computed once and checkpointed to the session's shared
+    # checkpoint folder, which cuts their lineage (later steps plan against a
+    # plain scan) and keeps them safe from the loss of an executor
     points = routed_points(requests, options.time_source, options.arrival_col, options.dedup_names)
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _store_batch(spark, requests, points, root, batch_id, options, order, extra_rejects, points_batch)
-    finally:
-        points.unpersist()
+    points = points.checkpoint(eager=True)
+    _store_batch(spark, requests, points, root, batch_id, options, order, extra_rejects, points_batch)
 
 
 def _store_batch(spark, requests, points, root, batch_id, options, order, extra_rejects, points_batch) -> None:
