@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telestore.functions.attributes import attribute_map
+from telestore.functions.attributes import attribute_map, attribute_text
 from telestore.operators.flatten import (
     data_points,
     kept_point_count,
@@ -27,16 +27,33 @@ DB_PREFIX = "metrics_"
 TIME_SOURCES = ("arrival", "event")
 
 
+def service_of(attrs: Column) -> Column:
+    """The usable service name of a resource attribute list, or NULL.
+
+    The text of the last ``service.name`` entry (exact key), NULL when there
+    is none or its text is ''.  This equals looking the key up in the
+    resource tags, without building the whole map.
+    """
+    matches = F.filter(F.coalesce(attrs, F.array()), lambda a: a.key == F.lit(SERVICE_KEY))
+    text = attribute_text(F.try_element_at(matches, F.lit(-1)).value)
+    return F.when(text != F.lit(""), text)
+
+
+def with_service(resources: DataFrame) -> DataFrame:
+    """Add ``service``: the resource's usable service name, or NULL."""
+    return resources.withColumn("service", service_of(F.col("rm.resource.attributes")))
+
+
 def with_resource_tags(resources: DataFrame) -> DataFrame:
     """Add ``resource_tags`` (empty texts dropped) and ``service`` (or NULL)."""
     tags = attribute_map(F.col("rm.resource.attributes"), drop_empty=True)
-    return resources.withColumn("resource_tags", tags).withColumn("service", F.col("resource_tags")[SERVICE_KEY])
+    return with_service(resources).withColumn("resource_tags", tags)
 
 
 def require_service(requests: DataFrame, dedup_names: bool = True) -> DataFrame:
     """One row per resource entry with its service, whether it is kept, and its kept points."""
-    res = with_metric_entries(with_resource_tags(resource_entries(requests)), dedup_names)
-    carry = [c for c in res.columns if c not in ("rm", "entries", "resource_tags")]
+    res = with_metric_entries(with_service(resource_entries(requests)), dedup_names)
+    carry = [c for c in res.columns if c not in ("rm", "entries")]
     return res.select(
         *carry,
         F.col("service").isNotNull().alias("kept"),
@@ -60,7 +77,8 @@ def stamp_time(arrival: Column, point_time: Column, time_source: str = "arrival"
 
 def routable_metrics(requests: DataFrame, dedup_names: bool = True) -> DataFrame:
     """Kept, typed, named metric entries of resources with a service, with fields."""
-    res = with_resource_tags(resource_entries(requests)).where(F.col("service").isNotNull())
+    res = with_service(resource_entries(requests)).where(F.col("service").isNotNull())
+    res = res.withColumn("resource_tags", attribute_map(F.col("rm.resource.attributes"), drop_empty=True))
     mets = metric_entries(res, dedup_names)
     mets = mets.where(
         F.col("kept") & F.col("metric_type").isNotNull() & F.col("metric").isNotNull() & (F.col("metric") != "")
@@ -94,8 +112,8 @@ def reject_rows(requests: DataFrame, dedup_names: bool = True) -> DataFrame:
     ``no_metric_name``: a kept metric of a kept resource whose name is NULL
     or ''.  ``payload`` holds the rejected element as JSON text.
     """
-    res = with_metric_entries(with_resource_tags(resource_entries(requests)), dedup_names)
-    lineage = [c for c in res.columns if c not in ("rm", "entries", "resource_tags", "service")]
+    res = with_metric_entries(with_service(resource_entries(requests)), dedup_names)
+    lineage = [c for c in res.columns if c not in ("rm", "entries", "service")]
     no_service = res.where(F.col("service").isNull()).select(
         *lineage,
         F.lit(None).cast("int").alias("metric_pos"),

@@ -27,6 +27,7 @@ from telestore.operators.routing import (
     routed_points,
     stamp_time as stamp_column,
     with_resource_tags,
+    with_service,
 )
 from telestore.sources.tables import read_metric_requests
 from telestore.store.layout import read_rejects, write_rejects
@@ -129,7 +130,8 @@ def require_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _kept_resource_points(requests: DataFrame) -> DataFrame:
     """flatten_metrics rows of resources with a service, with their resource tags."""
-    res = with_resource_tags(resource_entries(requests)).where(F.col("service").isNotNull())
+    res = with_service(resource_entries(requests)).where(F.col("service").isNotNull())
+    res = res.withColumn("resource_tags", attribute_map(F.col("rm.resource.attributes"), drop_empty=True))
     return data_points(metric_entries(res))
 
 
