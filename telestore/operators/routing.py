@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telestore.functions.attributes import attribute_map, attribute_text
+from telestore.functions.attributes import attribute_map, attribute_text, let
 from telestore.operators.flatten import (
     data_points,
     kept_point_count,
@@ -36,7 +36,7 @@ def service_of(attrs: Column) -> Column:
     """
     matches = F.filter(F.coalesce(attrs, F.array()), lambda a: a.key == F.lit(SERVICE_KEY))
     text = attribute_text(F.try_element_at(matches, F.lit(-1)).value)
-    return F.when(text != F.lit(""), text)
+    return let(text, lambda t: F.when(t != F.lit(""), t))
 
 
 def with_service(resources: DataFrame) -> DataFrame:
