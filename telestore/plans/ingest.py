@@ -117,12 +117,9 @@ def _store_batch(spark, requests, points, root, batch_id, options, order, extra_
     before = layout.read_counts(spark, root).where(F.col("batch_id") == batch_id).select(
         "db", "metric", F.col("rows_in_batch").alias("n_before")
     ).checkpoint(eager=True)
-    after = (
-        layout.read_points(spark, root)
-        .where(F.col("batch_id") == batch_id)
-        .groupBy("db", "metric")
-        .agg(F.count(F.lit(1)).alias("n_after"))
-    )
+    # the checkpointed points are exactly the rows written, so the batch's
+    # rows per table are counted from them rather than by listing the store
+    after = points.groupBy("db", "metric").agg(F.count(F.lit(1)).alias("n_after"))
     counts = after.join(before, ["db", "metric"], "full").select(
         "db",
         "metric",
