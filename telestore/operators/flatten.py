@@ -36,7 +36,7 @@ def resource_entries(requests: DataFrame) -> DataFrame:
     return requests.select(*lineage, F.posexplode(RESOURCE_METRICS).alias("resource_pos", "rm"))
 
 
-def _entries(rm: Column) -> Column:
+def metric_entry_list(rm: Column) -> Column:
     """All metric entries of one resource, in scope then list order."""
     per_scope = F.transform(
         F.coalesce(rm.scopeMetrics, F.array()),
@@ -100,7 +100,7 @@ def with_metric_entries(resources: DataFrame, dedup_names: bool = True) -> DataF
     entry.  An untyped or empty metric still claims its name.  With
     ``dedup_names=False`` every entry is kept.
     """
-    raw = resources.withColumn("entries", _entries(F.col("rm")))
+    raw = resources.withColumn("entries", metric_entry_list(F.col("rm")))
     if not dedup_names:
         return raw.withColumn(
             "entries",

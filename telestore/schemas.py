@@ -149,11 +149,12 @@ REJECTS = (
 TABLE_COUNTS = (
     "db string, metric string, rows_added bigint, rows_in_batch bigint, batch_id string")
 
+# Stored spans and logs, partitioned by table (or db), UTC day and batch.
 SPANS_STORED = (
-    "trace_id string, span_id string, ts timestamp, duration_us bigint, "
-    "tags map<string,string>, fields map<string,string>, table_name string, ts_date date, batch_id string"
+    "table_name string, trace_id string, span_id string, ts timestamp, duration_us bigint, "
+    "tags map<string,string>, fields map<string,string>, ts_date date, batch_id string"
 )
 LOGS_STORED = (
-    "ts timestamp, observed_ts timestamp, severity_text string, body string, "
-    "tags map<string,string>, db string, ts_date date, batch_id string"
+    "db string, ts timestamp, observed_ts timestamp, severity_text string, body string, "
+    "tags map<string,string>, ts_date date, batch_id string"
 )

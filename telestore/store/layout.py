@@ -46,13 +46,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_dataset(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], StructType.fromDDL(schema))
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def _write_batches(df: DataFrame, path: str, partitions: list[str]) -> None:
+def write_batches(df: DataFrame, path: str, partitions: list[str]) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -105,34 +105,34 @@ def write_points(points: DataFrame, root: str, batch_id: str | Column) -> None:
     df = points.withColumn("ts_date", utc_date(F.col("ts")))
     df = _conform(df, POINTS, batch_id).hint("rebalance", *POINT_PARTITIONS[:2])
     df = df.sortWithinPartitions(*POINT_PARTITIONS[:2], "metric", "bucket", "ts")
-    _write_batches(df, points_path(root), POINT_PARTITIONS)
+    write_batches(df, points_path(root), POINT_PARTITIONS)
 
 
 def read_points(spark: SparkSession, root: str) -> DataFrame:
     """All stored points (filter on db, ts_date or batch_id to prune folders)."""
-    return _read(spark, points_path(root), POINTS)
+    return read_dataset(spark, points_path(root), POINTS)
 
 
 def write_registry_rows(rows: DataFrame, root: str, batch_id: str) -> None:
     """Store the registry rows one batch added."""
-    _write_batches(_conform(rows, REGISTRY, batch_id).coalesce(1), f"{root}/{REGISTRY_DIR}", ["batch_id"])
+    write_batches(_conform(rows, REGISTRY, batch_id).coalesce(1), f"{root}/{REGISTRY_DIR}", ["batch_id"])
 
 
 def read_registry_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, f"{root}/{REGISTRY_DIR}", REGISTRY)
+    return read_dataset(spark, f"{root}/{REGISTRY_DIR}", REGISTRY)
 
 
 def write_rejects(rejects: DataFrame, root: str, batch_id: str) -> None:
-    _write_batches(_conform(rejects, REJECTS, batch_id), f"{root}/{REJECTS_DIR}", ["batch_id"])
+    write_batches(_conform(rejects, REJECTS, batch_id), f"{root}/{REJECTS_DIR}", ["batch_id"])
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, f"{root}/{REJECTS_DIR}", REJECTS)
+    return read_dataset(spark, f"{root}/{REJECTS_DIR}", REJECTS)
 
 
 def write_counts(counts: DataFrame, root: str, batch_id: str) -> None:
-    _write_batches(_conform(counts, TABLE_COUNTS, batch_id).coalesce(1), f"{root}/{COUNTS_DIR}", ["batch_id"])
+    write_batches(_conform(counts, TABLE_COUNTS, batch_id).coalesce(1), f"{root}/{COUNTS_DIR}", ["batch_id"])
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, f"{root}/{COUNTS_DIR}", TABLE_COUNTS)
+    return read_dataset(spark, f"{root}/{COUNTS_DIR}", TABLE_COUNTS)
