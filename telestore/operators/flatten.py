@@ -55,18 +55,26 @@ def metric_type(m: Column) -> Column:
     return expr
 
 
-def unified_points(m: Column) -> Column:
+INT_VALUES = ("cast", "zero")
+
+
+def unified_points(m: Column, int_values: str = "cast") -> Column:
     """The metric's data points as array<struct<attributes, time_unix_nano, val>>.
 
     For gauges and sums the value is asDouble, else asInt as a double, else
     0.0; for the three distribution types it is the point's sum, or 0.0.
+    With ``int_values='zero'`` integer points read 0.0 instead, as exporters
+    that only ever read the double member store them.
     """
+    if int_values not in INT_VALUES:
+        raise ValueError(f"int_values must be one of {INT_VALUES}, got {int_values!r}")
 
     def number(p: Column) -> Column:
+        as_int = p.asInt.cast("double") if int_values == "cast" else F.when(p.asInt.isNotNull(), F.lit(0.0))
         return F.struct(
             p.attributes.alias("attributes"),
             p.timeUnixNano.alias("time_unix_nano"),
-            F.coalesce(p.asDouble, p.asInt.cast("double"), F.lit(0.0)).alias("val"),
+            F.coalesce(p.asDouble, as_int, F.lit(0.0)).alias("val"),
         )
 
     def distribution(p: Column) -> Column:
@@ -159,7 +167,7 @@ def point_time(time_unix_nano: Column) -> Column:
     return F.when(time_unix_nano != 0, F.timestamp_micros(F.floor(time_unix_nano / 1000).cast("bigint")))
 
 
-def data_points(metrics: DataFrame) -> DataFrame:
+def data_points(metrics: DataFrame, int_values: str = "cast") -> DataFrame:
     """One row per data point of each kept metric entry.
 
     Adds point_pos, val, point_time and point_attributes; drops ``m``.
@@ -171,7 +179,7 @@ def data_points(metrics: DataFrame) -> DataFrame:
         *carry,
         F.coalesce(F.col("metric"), F.lit("")).alias("metric"),
         F.col("m.metadata").alias("metadata"),
-        F.posexplode(unified_points(F.col("m"))).alias("point_pos", "p"),
+        F.posexplode(unified_points(F.col("m"), int_values)).alias("point_pos", "p"),
     )
     carry = [c for c in df.columns if c != "p"]
     return df.select(
@@ -183,6 +191,6 @@ def data_points(metrics: DataFrame) -> DataFrame:
     )
 
 
-def flatten_metrics(requests: DataFrame, dedup_names: bool = True) -> DataFrame:
+def flatten_metrics(requests: DataFrame, dedup_names: bool = True, int_values: str = "cast") -> DataFrame:
     """Long form: one row per data point of every kept metric, all resources."""
-    return data_points(metric_entries(resource_entries(requests), dedup_names))
+    return data_points(metric_entries(resource_entries(requests), dedup_names), int_values)

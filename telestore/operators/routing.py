@@ -91,13 +91,14 @@ def routed_points(
     time_source: str = "arrival",
     arrival_col: str = "received_at",
     dedup_names: bool = True,
+    int_values: str = "cast",
 ) -> DataFrame:
     """Every storable point with db, metric, metric_type, val, ts, tags and fields.
 
     ``arrival_col`` names the column holding each request's arrival time.
     Lineage columns of the input are carried through.
     """
-    pts = data_points(routable_metrics(requests, dedup_names))
+    pts = data_points(routable_metrics(requests, dedup_names), int_values)
     pts = pts.withColumn("tags", merge_tags(F.col("resource_tags"), attribute_map(F.col("point_attributes"))))
     pts = pts.withColumn("db", F.concat(F.lit(DB_PREFIX), F.col("service")))
     pts = pts.withColumn("ts", stamp_time(F.col(arrival_col), F.col("point_time"), time_source))

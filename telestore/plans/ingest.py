@@ -48,6 +48,7 @@ class IngestOptions:
     arrival_col: str = "received_at"
     order_cols: tuple[str, ...] = tuple(REQUEST_ORDER)
     dedup_names: bool = True
+    int_values: str = "cast"
 
 
 def seed_registry(spark: SparkSession, table_columns: DataFrame, root: str) -> None:
@@ -88,7 +89,7 @@ def ingest_batch(
     # write; they are computed once and checkpointed to the session's shared
     # checkpoint folder, which cuts their lineage (later steps plan against a
     # plain scan) and keeps them safe from the loss of an executor
-    points = routed_points(requests, options.time_source, options.arrival_col, options.dedup_names)
+    points = routed_points(requests, options.time_source, options.arrival_col, options.dedup_names, options.int_values)
     points = points.checkpoint(eager=True)
     _store_batch(spark, requests, points, root, batch_id, options, order, extra_rejects, points_batch)
 
