@@ -12,6 +12,7 @@ pool, and a table whose columns did not change is left alone.
 from __future__ import annotations
 
 import hashlib
+from itertools import islice
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from telestore.schemas import POINT_PARTITIONS, POINTS
 from telestore.store import layout
 
 CATALOG_THREADS = 8
+# Tables whose catalog calls are in flight at once.
+CATALOG_CHUNK = 256
 # (catalog_db, catalog_table) -> fingerprint of the columns last published in this session
 _published: dict[tuple[str, str], str] = {}
 
@@ -69,11 +72,13 @@ def publish_store(spark: SparkSession, root: str) -> DataFrame:
         safe_identifier(F.col("db")).alias("catalog_db"),
         safe_identifier(F.col("metric")).alias("catalog_table"),
     ).checkpoint(eager=True)
-    # one row per table: the table list, never its points, reaches the driver
-    rows = tables.select("db", "metric", "cols", "catalog_db", "catalog_table").collect()
+    # catalog calls are made from the driver, so each table's column list
+    # (never its points) reaches it, one partition at a time
     existing_dbs = {d.name for d in spark.catalog.listDatabases()}
-    for cdb in sorted({r["catalog_db"] for r in rows} - existing_dbs):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{cdb}` LOCATION {_quote(root + '/catalog/' + cdb + '.db')}")
+    for r in tables.select("catalog_db").distinct().toLocalIterator():
+        cdb = r["catalog_db"]
+        if cdb not in existing_dbs:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{cdb}` LOCATION {_quote(root + '/catalog/' + cdb + '.db')}")
 
     def publish_one(r) -> None:
         columns = [(c["key"], c["role"], c["column_name"]) for c in r["cols"]]
@@ -85,8 +90,11 @@ def publish_store(spark: SparkSession, root: str) -> DataFrame:
         spark.sql(f"CREATE OR REPLACE VIEW `{key[0]}`.`{key[1]}` AS {sql}")
         _published[key] = fingerprint
 
+    rows = tables.select("db", "metric", "cols", "catalog_db", "catalog_table").toLocalIterator()
     with ThreadPoolExecutor(CATALOG_THREADS) as pool:
-        list(pool.map(publish_one, rows))
+        while chunk := list(islice(rows, CATALOG_CHUNK)):
+            for _ in pool.map(publish_one, chunk):
+                pass
     return tables.select(
         "db", "metric", "catalog_db", "catalog_table", (F.size("cols") + 2).cast("int").alias("n_columns"), "n_rows"
     )
