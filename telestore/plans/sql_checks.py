@@ -53,9 +53,32 @@ SELECT request_id, received_at, CAST(rpos - 1 AS INTEGER) AS resource_pos, CAST(
 FROM m
 """
 
+# Each metric entry, kept when no earlier entry of its resource has the same name (NULL as '').
+DEDUP_METRICS_SQL = """
+WITH r AS (
+  SELECT request_id, received_at, unnest(resourceMetrics) AS rm, generate_subscripts(resourceMetrics, 1) AS rpos
+  FROM metric_requests
+), s AS (
+  SELECT request_id, received_at, rpos, rm, unnest(rm.scopeMetrics) AS sm, generate_subscripts(rm.scopeMetrics, 1) AS spos
+  FROM r
+), m AS (
+  SELECT request_id, received_at, rpos, spos, rm, unnest(sm.metrics) AS m, generate_subscripts(sm.metrics, 1) AS mi
+  FROM s
+)
+SELECT request_id, received_at, CAST(rpos - 1 AS INTEGER) AS resource_pos,
+       CAST(coalesce(list_sum(list_transform(rm.scopeMetrics[1:spos - 1], lambda x: len(coalesce(x.metrics, [])))), 0) + mi - 1 AS INTEGER) AS metric_pos,
+       m.name AS metric,
+       list_position(
+         flatten(list_transform(rm.scopeMetrics, lambda x: list_transform(coalesce(x.metrics, []), lambda y: coalesce(y.name, '')))),
+         coalesce(m.name, '')
+       ) = coalesce(list_sum(list_transform(rm.scopeMetrics[1:spos - 1], lambda x: len(coalesce(x.metrics, [])))), 0) + mi AS kept
+FROM m
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "parameterized_query": PARAMETERIZED_QUERY_SQL,
     "bulk_append": BULK_APPEND_SQL,
     "explode_resources": EXPLODE_RESOURCES_SQL,
     "explode_metrics": EXPLODE_METRICS_SQL,
+    "dedup_metrics": DEDUP_METRICS_SQL,
 }
