@@ -91,3 +91,24 @@ def test_payload_chunks_respect_limits(spark):
     assert per_chunk.where("n > 4").count() == 0
     assert per_chunk.where("w = 500 and n > 1").count() == 0
     assert chunked.count() == 50
+
+
+def test_sweep_deletes_only_expired_days_of_own_store(spark, tmp_path):
+    from telestore.store.maintenance import sweep_partitions
+
+    root = new_run_dir(spark, "test-store")
+    opts = IngestOptions(settings=TableSettings(partition_num=2, ttl_hours=24))
+    ingest_batch(spark, _requests(spark), root, "b-1", opts)
+    later = dt.datetime(2026, 11, 4, 0, 0, tzinfo=dt.timezone.utc)
+    plan = retention_plan(layout.read_points(spark, root), registry_now(spark, root), later).checkpoint(eager=True)
+    dropped = sweep_partitions(spark, root, plan)
+    assert len(dropped) == 1 and dropped[0].endswith("ts_date=2026-11-02")
+    left = {r.ts_date for r in layout.read_points(spark, root).select("ts_date").distinct().collect()}
+    assert left == {dt.date(2026, 11, 3)}
+
+    # a store this process did not create is never deleted from
+    foreign = str(tmp_path / "foreign-store")
+    ingest_batch(spark, _requests(spark), foreign, "b-1", opts)
+    plan = retention_plan(layout.read_points(spark, foreign), registry_now(spark, foreign), later).checkpoint(eager=True)
+    assert len(sweep_partitions(spark, foreign, plan)) == 1
+    assert layout.read_points(spark, foreign).count() == 4
