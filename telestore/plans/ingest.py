@@ -106,6 +106,10 @@ def _store_batch(spark, requests, points, root, batch_id, options, order, extra_
     )
 
     # 3. points
+    # only the tables this batch writes need their hash keys, which bounds
+    # what the bucket join may broadcast by the batch, not by the registry
+    batch_tables = points.select("db", "metric").distinct()
+    registry = registry.join(batch_tables, ["db", "metric"], "left_semi")
     layout.write_points(with_bucket(spark, points, registry), root, batch_id if points_batch is None else points_batch)
 
     # 4. rejects and counts; rows_added is measured against the batch's last
