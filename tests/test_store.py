@@ -112,3 +112,19 @@ def test_sweep_deletes_only_expired_days_of_own_store(spark, tmp_path):
     plan = retention_plan(layout.read_points(spark, foreign), registry_now(spark, foreign), later).checkpoint(eager=True)
     assert len(sweep_partitions(spark, foreign, plan)) == 1
     assert layout.read_points(spark, foreign).count() == 4
+
+
+def test_new_columns_read_empty_for_older_rows(spark):
+    from telestore.operators.registry import table_columns_of, wide_table
+
+    root = new_run_dir(spark, "test-store")
+    opts = IngestOptions(settings=TableSettings(partition_num=2))
+    req = _requests(spark)
+    ingest_batch(spark, req.where("request_id = 1"), root, "b-1", opts)
+    ingest_batch(spark, req.where("request_id = 2"), root, "b-2", opts)
+    cols = table_columns_of(registry_now(spark, root), "metrics_api", "lat")
+    zone = [name for key, role, name in cols if key == "zone"][0]
+    wide = wide_table(layout.read_points(spark, root).where("db = 'metrics_api' and metric = 'lat'"), cols)
+    got = sorted((r.val, r[zone]) for r in wide.collect())
+    assert got == [(1.0, ""), (2.0, ""), (3.0, "z1")]
+    assert all(v is not None for r in wide.collect() for v in r)
