@@ -73,3 +73,11 @@ def test_store_reads_prune_partitions(spark, data_dir):
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "metrics_api" in plan
     assert q.count() == 9
+
+
+def test_lag_quantiles_are_lags_of_the_points(spark, data_dir):
+    got = {r.db: r for r in reports.approx_ingest_lag_quantiles(spark, data_dir).collect()}
+    api = got["metrics_api"]
+    assert api.n_points == 6
+    # lags: two copies at -300 s and 7200 s, the retry 30 s later at -270 s and 7230 s
+    assert api.p50 == -270.0 and api.p90 == 7230.0 and api.p99 == 7230.0
