@@ -32,7 +32,7 @@ from telestore.sources.tables import table_path
 LONG_FROM = 6
 MOST_LONG = 1_000_000
 #: Short lists in which two documents must meet before they are compared.
-MEETINGS = 4
+MEETINGS = 2
 #: Shingles counted in one task at a time.
 COUNT_SHINGLES = 3_000_000
 FILTER_SLOTS = 8_388_593
@@ -106,23 +106,24 @@ def long_lists(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     found = lists.where(F.col("n_docs") >= least).toArrow()
     keys, n = found.column("key").to_numpy().astype(np.uint64), found.column("n_docs").to_numpy()
     order = np.argsort(keys)
-    return keys[order], n[order]
+    return keys[order], np.minimum(n[order], 1 << 22)
 
 
 def short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's shingles to merge: doc_id, digest of the set, n_shingles, hub and tokens.
+    """Each document's shingles to merge: doc_id, digest of the set, its size n, hub, tokens and ``last``.
 
     A document that is alike to another shares T of its n shingles with it,
     so both occur together in MEETINGS of the n - T + MEETINGS shortest lists
     of each.  ``hub`` is the share of long lists, high for a text that many
-    others copy.
+    others copy; ``last`` is the place of its last merged list
+    in the order of all lists.
     """
     shared = docs.sparkSession.sparkContext.broadcast(long_lists(docs, size))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n_docs = shared.value
         for batch in batches:
-            digests, sizes, hubs, tokens = [], [], [], []
+            digests, sizes, hubs, lasts, tokens = [], [], [], [], []
             for _, s in _sets(batch, size):
                 n = len(s)
                 length = np.zeros(n, np.int64)
@@ -130,24 +131,49 @@ def short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(keys, s >> np.uint64(24)), len(keys) - 1)
                     length = np.where(keys[at] == s >> np.uint64(24), n_docs[at], 0)
                 needed = -(-percent * n // 100)
-                tokens.append(as_long(s)[np.argsort(length, kind="stable")[:n - needed + min(MEETINGS, needed)]])
+                order = np.argsort(length, kind="stable")[:n - needed + min(MEETINGS, needed)]
+                tokens.append(as_long(s)[order])
+                lasts.append(int(length[order[-1]]) << 40 | int(s[order[-1]] >> np.uint64(24)) if n else 0)
                 digests.append(int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) if n else None)
                 sizes.append(n)
                 hubs.append(float((length > 0).mean()) if n else 0.0)
             bounds = np.cumsum([0, *map(len, tokens)])
             yield pa.record_batch({
-                "doc_id": batch.column(0), "digest": pa.array(digests, pa.int64()), "n": pa.array(sizes, pa.int32()), "hub": pa.array(hubs, pa.float32()),
+                "doc_id": batch.column(0), "digest": pa.array(digests, pa.int64()), "n": pa.array(sizes, pa.int32()), "hub": pa.array(hubs, pa.float32()), "last": pa.array(lasts, pa.int64()),
                 "tokens": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *tokens]))),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(choose, "doc_id long, digest long, n int, hub float, tokens array<long>")
+    return docs.select("doc_id", "text").mapInArrow(choose, "doc_id long, digest long, n int, hub float, last long, tokens array<long>")
 
 
 def _sizes_fit(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
+def _overlap_fits(percent: int) -> Column:
+    """Whether two members of a list can still be alike.
+
+    ``reach`` counts a document's shingles without those whose short lists
+    hold nobody else.  Of two documents, the one whose merged lists end first
+    finds all its common short lists merged for the other as well, so its
+    reach bounds what the two share.
+    """
+    reach = F.when(F.col("last_a") < F.col("last_b"), F.col("reach_a")).when(F.col("last_a") > F.col("last_b"), F.col("reach_b")).otherwise(
+        F.greatest("reach_a", "reach_b"))
+    return 100 * reach >= percent * (F.col("n_a") + F.col("n_b") - reach)
+
+
+def _early_enough(percent: int) -> Column:
+    """Whether a common list is among the first that this pair must meet in, given both sizes."""
+    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent)) - _least_meetings(percent)
+    return (F.col("place_a") < F.col("n_a") - needed) & (F.col("place_b") < F.col("n_b") - needed)
+
+
+def _least_meetings(percent: int) -> Column:
+    return F.least(F.lit(MEETINGS), F.ceil(percent * F.least("n_a", "n_b") / 100))
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
     """A bitmap of fixed size that holds every id of ``ids`` and, by chance, some others."""
     words = ids.groupBy(F.expr(f"pmod(id, {FILTER_SLOTS}) div 64").alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(id, {FILTER_SLOTS}) % 64 as int))")).alias("bits")).toArrow()
@@ -156,16 +182,20 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
 
 
+def in_filter(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return bitmap[ids % FILTER_SLOTS]
+
+
 def alike(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of doc_ids whose shingle sets are alike enough, by probing one set with the other."""
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    shared = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
+    shared = docs.sparkSession.sparkContext.broadcast(id_filter(ids))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = shared.value
         for batch in batches:
             doc_ids = batch.column(0).to_numpy()
-            chosen = batch.filter(pa.array(wanted[doc_ids % FILTER_SLOTS]))
+            chosen = batch.filter(pa.array(in_filter(wanted, doc_ids)))
             if chosen.num_rows:
                 yield pa.record_batch({"id": chosen.column(0), "shingles": pa.array([s.tobytes() for _, s in _sets(chosen, size)], pa.binary())})
 
@@ -200,28 +230,33 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = chosen.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     postings = (
         chosen.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id")
-        .select(F.explode("tokens").alias("token"), F.col("doc_id").alias("a"), F.col("n").alias("n_a"), "hub")
+        .select(F.posexplode("tokens").alias("place_a", "token"), F.col("doc_id").alias("a"), F.col("n").alias("n_a"), "hub")
     )
-    leader = F.first(F.struct("a", "n_a")).over(Window.partitionBy("token").orderBy(F.desc("hub"), "a"))
+    leader = F.first(F.struct("a", "n_a", "place_a")).over(Window.partitionBy("token").orderBy(F.desc("hub"), "a"))
     lists = stored(postings.withColumn("leader", leader).select(
-        "token", "a", "n_a", F.col("leader.a").alias("b"), F.col("leader.n_a").alias("n_b")).where("a <> b"), "merged-lists")
+        "token", "a", "n_a", "place_a", F.col("leader.a").alias("b"), F.col("leader.n_a").alias("n_b"), F.col("leader.place_a").alias("place_b"),
+    ).where("a <> b"), "merged-lists")
 
-    least_meetings = F.least(F.lit(MEETINGS), F.expr(f"cast(ceil({percent} * least(n_a, n_b) / 100) as int)"))
     met = lists.where(_sizes_fit("n_a", "n_b", percent)).groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("met"))
-    nearest = stored(met.where(F.col("met") >= least_meetings).groupBy("a").agg(
+    nearest = stored(met.where(F.col("met") >= _least_meetings(percent)).groupBy("a").agg(
         F.max(F.struct("met", (-F.col("b")).alias("b"))).alias("best")).select("a", (-F.col("best.b")).alias("b")), "nearest-leaders")
     links = stored(alike(docs, nearest, size, percent), "leader-links")
     first = stored(connected_components(links), "first-components")
 
-    members = lists.select("token", "a", "n_a").union(lists.select("token", "b", "n_b").distinct())
-    placed = members.join(first.withColumnRenamed("node", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    members = lists.select("token", "a", "n_a", "place_a").union(lists.select("token", "b", "n_b", "place_b").distinct())
+    reach = members.groupBy("a").agg(F.count("*").alias("met")).join(chosen.withColumnRenamed("doc_id", "a"), "a").select(
+        "a", F.col("last").alias("last_a"), (F.col("n") - F.size("tokens") + F.col("met")).alias("reach_a"))
+    placed = members.join(reach, "a").join(first.withColumnRenamed("node", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
     mixed = placed.groupBy("token").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high").select("token")
     placed = stored(placed.join(mixed, "token"), "mixed-lists")
-    other = placed.select("token", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("root").alias("other_root"))
-    across = (
-        placed.join(other, "token").where((F.col("a") < F.col("b")) & (F.col("root") != F.col("other_root")) & _sizes_fit("n_a", "n_b", percent))
-        .groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("met")).where(F.col("met") >= least_meetings).select("a", "b")
+    other = placed.select("token", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("place_a").alias("place_b"), F.col("last_a").alias("last_b"),
+                          F.col("reach_a").alias("reach_b"), F.col("root").alias("other_root"))
+    meetings = (
+        placed.join(other, "token")
+        .where((F.col("a") < F.col("b")) & (F.col("root") != F.col("other_root")) & _sizes_fit("n_a", "n_b", percent))
+        .where(_early_enough(percent) & _overlap_fits(percent))
     )
+    across = meetings.groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("met")).where(F.col("met") >= _least_meetings(percent)).select("a", "b")
     tried = nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = alike(docs, stored(across.join(tried, ["a", "b"], "left_anti"), "further-pairs"), size, percent)
     groups = connected_components(links.union(rest))
