@@ -14,8 +14,7 @@ Text rules:
     (``1e+21``, ``1e-7``), with ``NaN``, ``Infinity`` and ``-Infinity``;
   * bytesValue as standard padded base64;
   * arrayValue and kvlistValue as compact JSON of the plain values, with
-    object keys sorted (the outer list; values nested inside it keep their
-    OTLP/JSON text);
+    object keys sorted, up to four lists deep;
   * ``''`` when no member is set.
 """
 
@@ -34,6 +33,7 @@ _NESTED_VALUE = (
     "struct<stringValue:string,boolValue:boolean,intValue:string,doubleValue:string,"
     "bytesValue:string,arrayValue:string,kvlistValue:string>"
 )
+_MEMBERS = [member.split(":")[0] for member in _NESTED_VALUE[len("struct<"):-1].split(",")]
 _NON_FINITE = ["NaN", "Infinity", "-Infinity"]
 # One element schema for both list shapes: array elements set the value
 # members, key-value entries set key and value.
@@ -45,7 +45,7 @@ _JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
 
 # Levels of arrays and key-value lists inside one attribute that are
 # rendered as plain JSON; deeper values keep their OTLP/JSON text.
-NESTED_DEPTH = 1
+NESTED_DEPTH = 4
 
 # Exponent form as printf's %e writes it: sign, first digit, other digits, exponent.
 _PRINTF_SCI = r"^(-?)([0-9])(?:\.([0-9]+))?e([-+][0-9]+)$"
@@ -137,13 +137,19 @@ def double_text(d: Column) -> Column:
 
 def json_quote(s: Column) -> Column:
     """A string as a JSON string literal (NULL stays NULL)."""
-    return F.when(s.isNotNull(), F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1))
+    return F.when(s.isNotNull(), F.regexp_extract(F.to_json(F.array(s)), r"(?s)^\[(.*)\]$", 1))
 
 
 def _bool_text(b: Column) -> Column:
     return F.when(b, F.lit("true")).when(~b, F.lit("false"))
 
 
+def _token_text(number: Column) -> Column:
+    """A double's JSON token in the form of :func:`double_text`: ``1.0E21`` becomes ``1e+21``."""
+    short = F.regexp_replace(number, r"\.0+(?=$|[eE])", "")
+    return F.regexp_replace(F.regexp_replace(short, r"[eE]\+?(?=[0-9])", "e+"), "E-", "e-")
+
+
 def _plain_json(value: Column, depth: int) -> Column:
     """Compact JSON of one value parsed from OTLP/JSON text."""
     if depth <= 0:
@@ -154,7 +160,7 @@ def _plain_json(value: Column, depth: int) -> Column:
         json_quote(value.stringValue),
         _bool_text(value.boolValue),
         value.intValue,
-        F.when(value.doubleValue.isin(*_NON_FINITE), json_quote(value.doubleValue)).otherwise(value.doubleValue),
+        F.when(value.doubleValue.isin(*_NON_FINITE), json_quote(value.doubleValue)).otherwise(_token_text(value.doubleValue)),
         json_quote(value.bytesValue),
         nested,
         F.lit("null"),
@@ -173,7 +179,7 @@ def _list_json(text: Column, is_kvlist: Column, depth: int) -> Column:
         parsed["values"],
         lambda e: F.struct(
             F.coalesce(e.key, F.lit("")).alias("k"),
-            F.when(is_kvlist, _plain_json(e.value, depth)).otherwise(_plain_json(e, depth)).alias("v"),
+            let(F.when(is_kvlist, e.value).otherwise(F.struct(*[e[m].alias(m) for m in _MEMBERS])), lambda v: _plain_json(v, depth)).alias("v"),
         ),
     )
 
@@ -186,7 +192,7 @@ def _list_json(text: Column, is_kvlist: Column, depth: int) -> Column:
         as_array = F.concat(F.lit("["), F.array_join(F.transform(ps, lambda p: p.v), ","), F.lit("]"))
         return F.when(is_kvlist, as_object).otherwise(as_array)
 
-    return F.coalesce(F.when(pairs.isNotNull(), let(pairs, render)), text)
+    return F.coalesce(let(pairs, lambda ps: F.when(ps.isNotNull(), render(ps))), text)
 
 
 def attribute_text(value: Column) -> Column:

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telestore.functions.attributes import let
+
 RESOURCE_METRICS = "resourceMetrics"
 
 # The five metric type members, in the order they are checked, with the
@@ -116,22 +118,25 @@ def with_metric_entries(resources: DataFrame, dedup_names: bool = True) -> DataF
                 "entries", lambda e, i: F.struct(e.scope_pos, e.m, i.alias("first_pos"), F.lit(True).alias("kept"))
             ),
         )
-    names = F.transform("entries", lambda e: F.coalesce(e.m["name"], F.lit("")))
-    raw = raw.withColumn("_names", names)
-    first = raw.withColumn(
+    first = raw.withColumn("_first", first_positions(F.transform("entries", lambda e: F.coalesce(e.m["name"], F.lit("")))))
+    return first.withColumn(
         "entries",
         F.transform(
-            "entries",
-            lambda e: F.struct(
-                e.scope_pos,
-                e.m,
-                (F.array_position(F.col("_names"), F.coalesce(e.m["name"], F.lit(""))) - 1).cast("int").alias("first_pos"),
+            F.arrays_zip(F.col("entries").alias("e"), F.col("_first").alias("first")),
+            lambda z, i: F.struct(
+                z["e"].scope_pos.alias("scope_pos"), z["e"].m.alias("m"), z["first"].alias("first_pos"), (z["first"] == i).alias("kept")
             ),
         ),
-    ).drop("_names")
-    return first.withColumn(
-        "entries", F.transform("entries", lambda e, i: F.struct(e.scope_pos, e.m, e.first_pos, (e.first_pos == i).alias("kept")))
-    )
+    ).drop("_first")
+
+
+def first_positions(names: Column) -> Column:
+    """For each name of a list, the position of its first occurrence.
+
+    The list is bound once, so its elements are not worked out again for
+    every lookup.
+    """
+    return let(names, lambda bound: F.transform(bound, lambda n: (F.array_position(bound, n) - 1).cast("int")))
 
 
 def kept_point_count(entries: Column) -> Column:
@@ -164,7 +169,7 @@ def metric_entries(resources: DataFrame, dedup_names: bool = True) -> DataFrame:
 
 def point_time(time_unix_nano: Column) -> Column:
     """Point time in microseconds; NULL when the nanosecond time is 0 or NULL."""
-    return F.when(time_unix_nano != 0, F.timestamp_micros(F.floor(time_unix_nano / 1000).cast("bigint")))
+    return F.when(time_unix_nano != 0, F.timestamp_micros(F.call_function("div", time_unix_nano, F.lit(1000))))
 
 
 def data_points(metrics: DataFrame, int_values: str = "cast") -> DataFrame:

@@ -158,7 +158,7 @@ def update_registry(prior: DataFrame, observed: DataFrame, settings: TableSettin
 
 # --- column names -----------------------------------------------------------
 
-_PLAIN_KEY = r"^[a-z0-9]+(_[a-z0-9]+)*$"
+_PLAIN_KEY = r"^[a-z0-9]+(_[a-z0-9]+)*\z"
 ROLE_PREFIX = {"tag": "tag_", "field": "field_"}
 
 
@@ -186,7 +186,7 @@ def safe_identifier(name: Column) -> Column:
     k = F.coalesce(name, F.lit(""))
     base = F.regexp_replace(F.regexp_replace(F.lower(k), r"[^a-z0-9]+", "_"), r"^_+|_+$", "")
     hashed = F.concat(F.when(base == "", F.lit("x")).otherwise(base), F.lit("__"), F.substring(F.sha2(k, 256), 1, 12))
-    return F.when(k.rlike(r"^[a-z][a-z0-9]*(_[a-z0-9]+)*$"), k).otherwise(hashed)
+    return F.when(k.rlike(r"^[a-z][a-z0-9]*(_[a-z0-9]+)*\z"), k).otherwise(hashed)
 
 
 def with_column_names(registry: DataFrame) -> DataFrame:

@@ -56,12 +56,6 @@ def seed_registry(spark: SparkSession, table_columns: DataFrame, root: str) -> N
     layout.write_registry_rows(current_registry(registry_from_table_columns(table_columns)), root, SEED_BATCH)
 
 
-def registry_before(spark: SparkSession, root: str, batch_id: str) -> DataFrame:
-    """The registry as it stood before ``batch_id``: rows of all earlier batches."""
-    rows = layout.read_registry_rows(spark, root).where(F.col("batch_id") < batch_id)
-    return current_registry(rows.select(*REGISTRY_COLUMNS))
-
-
 def registry_now(spark: SparkSession, root: str) -> DataFrame:
     """The current registry of a store: one row per (db, metric, key, role)."""
     return current_registry(layout.read_registry_rows(spark, root).select(*REGISTRY_COLUMNS))
@@ -97,13 +91,14 @@ def ingest_batch(
 def _store_batch(spark, requests, points, root, batch_id, options, order, extra_rejects, points_batch) -> None:
 
     # 2. registry additions, written first
-    prior = registry_before(spark, root, batch_id)
+    # the whole registry counts, this batch's own earlier rows included, and
+    # rows are only ever added: a table keeps its hash keys, and a series its
+    # bucket, whatever the ids and the order of batches and however often one runs
+    prior = registry_now(spark, root)
     observed = observed_columns(points, order, options.arrival_col)
     additions = registry_additions(observed, prior, options.settings)
-    layout.write_registry_rows(additions, root, batch_id)
-    registry = current_registry(
-        layout.read_registry_rows(spark, root).where(F.col("batch_id") <= batch_id).select(*REGISTRY_COLUMNS)
-    )
+    layout.append_registry_rows(additions, root, batch_id)
+    registry = registry_now(spark, root)
 
     # 3. points
     # only the tables this batch writes need their hash keys, which bounds

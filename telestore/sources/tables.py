@@ -8,6 +8,7 @@ from telestore.schemas import INPUT_TABLES, NARROW_METRIC_REQUESTS
 
 # Tables whose rows carry enough work each (nested requests, spans, logs,
 # landing lines) that a scan yielding fewer tasks than cores is spread out.
+SMALL_SCAN_TASKS = 8
 _SPREAD = {"metric_requests", "metric_payloads", "span_records", "log_records"}
 
 
@@ -16,14 +17,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer tasks than cores.
+    """Round-robin a scan of a few tasks over the cores.
 
-    Large inputs split into many file tasks and are left alone, so this
-    never adds a shuffle at scale; it only keeps a small, single-file input
-    from running its whole flatten in one task.
+    Only a scan of fewer than SMALL_SCAN_TASKS tasks is spread, so no more
+    than a gigabyte or so is ever moved, however many cores there are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_SCAN_TASKS):
         return df.repartition(cores)
     return df
 

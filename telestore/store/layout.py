@@ -114,8 +114,14 @@ def read_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_registry_rows(rows: DataFrame, root: str, batch_id: str) -> None:
-    """Store the registry rows one batch added."""
-    write_batches(_conform(rows, REGISTRY, batch_id).coalesce(1), f"{root}/{REGISTRY_DIR}", ["batch_id"])
+    """Store the registry rows one batch added, replacing those it wrote before."""
+    write_batches(_conform(rows, REGISTRY, batch_id).hint("rebalance"), f"{root}/{REGISTRY_DIR}", ["batch_id"])
+
+
+def append_registry_rows(rows: DataFrame, root: str, batch_id: str) -> None:
+    """Add registry rows under a batch; rows are never taken away again."""
+    added = _conform(rows, REGISTRY, batch_id).hint("rebalance")
+    added.write.mode("append").partitionBy("batch_id").parquet(f"{root}/{REGISTRY_DIR}")
 
 
 def read_registry_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +137,7 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_counts(counts: DataFrame, root: str, batch_id: str) -> None:
-    write_batches(_conform(counts, TABLE_COUNTS, batch_id).coalesce(1), f"{root}/{COUNTS_DIR}", ["batch_id"])
+    write_batches(_conform(counts, TABLE_COUNTS, batch_id).hint("rebalance"), f"{root}/{COUNTS_DIR}", ["batch_id"])
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every stream reads files with a declared schema and a bounded number of
 files per micro-batch, and hands each micro-batch to the same job the batch
-path uses, inside ``foreachBatch`` with batch id ``s-<epoch>``.  Because
+path uses, inside ``foreachBatch`` with batch id ``s-<stream>-<epoch>``; the stream's id
+is kept in its checkpoint, so streams that share a store never meet.  Because
 each job replaces only its own batch partitions, a micro-batch that is
 replayed after a stop or crash (Spark replays the last uncommitted epoch
 from the checkpoint) replaces its partial output and adds no rows.
@@ -15,6 +16,7 @@ the same time again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +33,8 @@ DEFAULT_FILES_PER_TRIGGER = 4
 BatchFn = Callable[[DataFrame, str], None]
 
 
-def stream_batch_id(epoch_id: int) -> str:
-    return f"s-{epoch_id:010d}"
+def stream_batch_id(stream_id: str, epoch_id: int) -> str:
+    return f"s-{stream_id}-{epoch_id:010d}"
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
@@ -47,20 +49,23 @@ def file_stream(spark: SparkSession, folder: str, table: str, files_per_trigger:
 
 def run_stream(source: DataFrame, checkpoint_dir: str, process: BatchFn) -> StreamingQuery:
     """Start a stream that calls ``process(batch, batch_id)`` per micro-batch until input is exhausted."""
+    stream_id: Future[str] = Future()
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            process(batch, stream_batch_id(epoch_id))
+            process(batch, stream_batch_id(stream_id.result(), epoch_id))
         finally:
             batch.unpersist()
 
-    return (
+    query = (
         source.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
+    stream_id.set_result(str(query.id))
+    return query
 
 
 def metric_batches(spark: SparkSession, root: str, options: IngestOptions) -> BatchFn:

@@ -65,3 +65,17 @@ def test_attribute_map_last_key_wins_and_empty_filter(spark):
 def test_attribute_map_of_null_list_is_empty(spark):
     df = spark.createDataFrame([(None,)], f"attrs {ATTRS}")
     assert df.select(attribute_map(F.col("attrs")).alias("m")).first().m == {}
+
+
+def test_nested_lists_render_plainly_and_keep_all_text(spark):
+    value = "struct<stringValue:string,boolValue:boolean,intValue:bigint,doubleValue:double,bytesValue:binary,arrayValue:string,kvlistValue:string>"
+    cases = [
+        ('{"values":[{"arrayValue":{"values":[{"arrayValue":{"values":[{"intValue":"1"}]}}]}}]}', None, "[[[1]]]"),
+        ('{"values":[{"kvlistValue":{"values":[{"key":"b","value":{"boolValue":true}},{"key":"a","value":{"arrayValue":{"values":[]}}}]}}]}', None, '[{"a":[],"b":true}]'),
+        ('{"values":[{"stringValue":"x\\u0085y\\u2028z"}]}', None, '["x\u0085y\u2028z"]'),
+        ('{"values":[{"doubleValue":1.0},{"doubleValue":2.5},{"doubleValue":"NaN"}]}', None, '[1,2.5,"NaN"]'),
+        (None, '{"values":[{"key":"k","value":{"intValue":"7"}}]}', '{"k":7}'),
+    ]
+    rows = [((None, None, None, None, None, array, pairs), want) for array, pairs, want in cases]
+    out = spark.createDataFrame(rows, f"v {value}, want string").select(attribute_text(F.col("v")).alias("got"), "want").collect()
+    assert [r.got for r in out] == [r.want for r in out]

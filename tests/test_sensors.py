@@ -10,13 +10,13 @@ from telestore.plans.sensors import SchemaMismatch, bulk_append_batch, create_se
 from telestore.schemas import SENSOR_READINGS
 from telestore.workspace import new_run_dir
 
-# a five-row sample batch, one reading every five minutes
+# made-up readings: repeated sensor, missing and not-a-number values, millisecond times
 ROWS = [
-    (dt.datetime(2024, 9, 2, 2, 0), 1, 12.5, 0),
-    (dt.datetime(2024, 9, 2, 2, 5), 2, 15.3, 1),
-    (dt.datetime(2024, 9, 2, 2, 10), 3, 9.8, 0),
-    (dt.datetime(2024, 9, 2, 2, 15), 4, 22.1, 1),
-    (dt.datetime(2024, 9, 2, 2, 20), 5, 30.0, 0),
+    (dt.datetime(2031, 3, 1, 23, 59, 59, 125000), 3, 9.75, 2),
+    (dt.datetime(2031, 3, 2, 0, 0, 0, 1000), 41, None, 0),
+    (dt.datetime(2031, 3, 2, 0, 0, 0, 1000), None, 7.5, None),
+    (dt.datetime(2031, 3, 2, 4, 30), 41, float("nan"), 1),
+    (dt.datetime(2031, 3, 2, 4, 30), 8, -0.25, 1),
 ]
 
 
@@ -39,4 +39,4 @@ def test_append_checks_schema_and_adds_rows(spark):
 def test_bound_sid_lookup(spark):
     readings = spark.createDataFrame(ROWS, SENSOR_READINGS)
     rows = readings_for_sid(spark, readings, 3).collect()
-    assert [(r.sid, round(r.value, 1)) for r in rows] == [(3, 9.8)]
+    assert [(r.sid, r.value) for r in rows] == [(3, 9.75)]

@@ -10,6 +10,7 @@ from telestore.operators.registry import TableSettings, column_name
 from telestore.plans.ingest import IngestOptions, ingest_batch, registry_now
 from telestore.store import layout
 from telestore.store.maintenance import compact_days, payload_chunks, retention_plan, ttl_filter
+from telestore.streaming import jobs
 from telestore.workspace import new_run_dir
 
 from builders import attrs, metric, npoint, requests_df, resource
@@ -128,3 +129,24 @@ def test_new_columns_read_empty_for_older_rows(spark):
     got = sorted((r.val, r[zone]) for r in wide.collect())
     assert got == [(1.0, ""), (2.0, ""), (3.0, "z1")]
     assert all(v is not None for r in wide.collect() for v in r)
+
+
+def test_streams_and_batches_share_a_store(spark, tmp_path):
+    root = new_run_dir(spark, "test-store")
+    landing = str(tmp_path / "landing")
+    _requests(spark).write.parquet(landing)
+    opts = IngestOptions(settings=TableSettings(partition_num=8, ttl_hours=24))
+    process = jobs.metric_batches(spark, root, opts)
+    for checkpoint in ("one", "two", "two"):
+        jobs.run_to_end(jobs.run_stream(jobs.file_stream(spark, landing, "metric_requests"), str(tmp_path / checkpoint), process))
+    assert layout.read_points(spark, root).count() == 8
+    keys = registry_now(spark, root).orderBy("db", "metric", "key", "role").collect()
+    for batch in ("b-9", "b-1", "b-9"):
+        ingest_batch(spark, _requests(spark), root, batch, opts)
+    points = layout.read_points(spark, root)
+    assert points.count() == 16
+    assert registry_now(spark, root).orderBy("db", "metric", "key", "role").collect() == keys
+    series = points.groupBy("db", "metric", F.to_json("tags").alias("series")).agg(F.countDistinct("bucket").alias("buckets"))
+    assert series.where("buckets > 1").count() == 0
+    counts = layout.read_counts(spark, root).agg(F.sum("rows_in_batch")).first()[0]
+    assert counts == 16
