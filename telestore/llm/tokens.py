@@ -96,6 +96,14 @@ def find_words(data: np.ndarray, text_bounds: np.ndarray, members: np.ndarray, l
     return Words(hashes, starts, ends, np.searchsorted(starts, text_bounds))
 
 
+def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every ``size`` bytes in a row."""
+    n = len(data)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(_CODES[data] * _power("up", _BASE, n), out=total[1:])
+    return mixed((total[size:] - total[:-size]) * _power("down", _INVERSE, n + 1)[:n - size + 1])
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every ``size`` words in a row; of all the words as one if there are fewer; none without words."""
     if not len(hashes):
