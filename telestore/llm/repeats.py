@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telestore.llm.tokens import byte_hashes, text_slices
+from telestore.llm.tokens import byte_hashes, range_hashes, text_slices
 from telestore.sources.tables import table_path
 
 MATCH_BYTES = 50
@@ -116,7 +116,13 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         if not len(kept):
             return pa.table({n: pa.array([], pa.int64()) for n in ("doc_id", "start", "end")})
         doc, offset, count, begin, size = (x[kept] for x in (doc, offset, count, begin, size))
-        ranks = suffix_ranks(text[_spans(begin, size)])[_spans(np.cumsum(size) - size, count)]
+        text = text[_spans(begin, size)]
+        begin = np.cumsum(size) - size
+        # equal pieces are sorted once
+        _, one, same = np.unique(np.stack([range_hashes(text, begin, begin + size), seed[kept].view(np.uint64)], axis=1).view("u8,u8").ravel(),
+                                 return_index=True, return_inverse=True)
+        ranks = suffix_ranks(text[_spans(begin[one], size[one])])
+        ranks = ranks[_spans((np.cumsum(size[one]) - size[one])[same], count)]
         holder = np.repeat(doc, count)
         owner = np.full(int(ranks.max()) + 1, np.iinfo(np.int64).max)
         np.minimum.at(owner, ranks, holder)

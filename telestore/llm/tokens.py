@@ -104,6 +104,19 @@ def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mixed((total[size:] - total[:-size]) * _power("down", _INVERSE, n + 1)[:n - size + 1])
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ascending byte ranges that do not overlap; ranges of equal bytes hash equally."""
+    out = np.zeros(len(starts), np.uint64)
+    for first in range(0, len(starts), 1 << 14):
+        some = slice(first, first + (1 << 14))
+        a, b = starts[some] - starts[first], ends[some] - starts[first]
+        part = data[starts[first]:starts[first] + b[-1]]
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_CODES[part] * _power("up", _BASE, len(part)), out=total[1:])
+        out[some] = mixed((total[b] - total[a]) * _power("down", _INVERSE, len(part) + 1)[a])
+    return out
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every ``size`` words in a row; of all the words as one if there are fewer; none without words."""
     if not len(hashes):
