@@ -14,7 +14,7 @@ Text rules:
     (``1e+21``, ``1e-7``), with ``NaN``, ``Infinity`` and ``-Infinity``;
   * bytesValue as standard padded base64;
   * arrayValue and kvlistValue as compact JSON of the plain values, with
-    object keys sorted, up to four lists deep;
+    object keys sorted, however deep they are nested;
   * ``''`` when no member is set.
 """
 
@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 # A nested OTLP/JSON value as the text parser sees it: numbers keep their
 # JSON token text (a quoted 64-bit integer or a "NaN" string arrives without
-# its quotes), bytes are base64 text, and values nested one level deeper
-# stay raw JSON text.
+# its quotes), bytes are base64 text, and ``plain`` is the finished JSON text
+# of a list inside the value.
 _NESTED_VALUE = (
     "struct<stringValue:string,boolValue:boolean,intValue:string,doubleValue:string,"
-    "bytesValue:string,arrayValue:string,kvlistValue:string>"
+    "bytesValue:string,plain:string>"
 )
 _MEMBERS = [member.split(":")[0] for member in _NESTED_VALUE[len("struct<"):-1].split(",")]
 _NON_FINITE = ["NaN", "Infinity", "-Infinity"]
@@ -43,9 +43,12 @@ _LIST_SCHEMA = (
 )
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
 
-# Levels of arrays and key-value lists inside one attribute that are
-# rendered as plain JSON; deeper values keep their OTLP/JSON text.
-NESTED_DEPTH = 4
+# The start of a list member, and a whole one with no list member inside.
+_LIST_START = r'"(?:array|kvlist)Value"\s*:\s*\{'
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_INNERMOST_LIST = (
+    r"(?s)" + _LIST_START + r'\s*(?:"values"\s*:\s*\[(?:[^"\[\]]++|(?!' + _LIST_START + ")" + _QUOTED + r")*+\]\s*)?\}"
+)
 
 # Exponent form as printf's %e writes it: sign, first digit, other digits, exponent.
 _PRINTF_SCI = r"^(-?)([0-9])(?:\.([0-9]+))?e([-+][0-9]+)$"
@@ -150,36 +153,33 @@ def _token_text(number: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(short, r"[eE]\+?(?=[0-9])", "e+"), "E-", "e-")
 
 
-def _plain_json(value: Column, depth: int) -> Column:
+def _plain_json(value: Column) -> Column:
     """Compact JSON of one value parsed from OTLP/JSON text."""
-    if depth <= 0:
-        nested = F.coalesce(value.arrayValue, value.kvlistValue)
-    else:
-        nested = _list_json(F.coalesce(value.arrayValue, value.kvlistValue), value.kvlistValue.isNotNull(), depth - 1)
     return F.coalesce(
         json_quote(value.stringValue),
         _bool_text(value.boolValue),
         value.intValue,
         F.when(value.doubleValue.isin(*_NON_FINITE), json_quote(value.doubleValue)).otherwise(_token_text(value.doubleValue)),
         json_quote(value.bytesValue),
-        nested,
+        value.plain,
         F.lit("null"),
     )
 
 
-def _list_json(text: Column, is_kvlist: Column, depth: int) -> Column:
-    """OTLP/JSON ``{"values":[...]}`` text as a plain JSON array, or as an object
-    with sorted keys when it is a key-value list; NULL for NULL.
+def _innermost_json(member: Column) -> Column:
+    """``"arrayValue":{"values":[...]}`` text without lists inside as a plain JSON
+    array; as an object with sorted keys when the member is ``kvlistValue``.
 
     Both shapes are read with one schema whose elements carry the value
     members directly (array elements) and a key and value (list entries).
     """
-    parsed = F.from_json(text, _LIST_SCHEMA, _JSON_OPTIONS)
+    is_kvlist = F.startswith(member, F.lit('"kvlist'))
+    parsed = F.from_json(F.regexp_replace(member, r'^"\w+"\s*:', ""), _LIST_SCHEMA, _JSON_OPTIONS)
     pairs = F.transform(
-        parsed["values"],
+        F.coalesce(parsed["values"], F.array()),
         lambda e: F.struct(
             F.coalesce(e.key, F.lit("")).alias("k"),
-            let(F.when(is_kvlist, e.value).otherwise(F.struct(*[e[m].alias(m) for m in _MEMBERS])), lambda v: _plain_json(v, depth)).alias("v"),
+            let(F.when(is_kvlist, e.value).otherwise(F.struct(*[e[m].alias(m) for m in _MEMBERS])), _plain_json).alias("v"),
         ),
     )
 
@@ -192,7 +192,30 @@ def _list_json(text: Column, is_kvlist: Column, depth: int) -> Column:
         as_array = F.concat(F.lit("["), F.array_join(F.transform(ps, lambda p: p.v), ","), F.lit("]"))
         return F.when(is_kvlist, as_object).otherwise(as_array)
 
-    return F.coalesce(let(pairs, lambda ps: F.when(ps.isNotNull(), render(ps))), text)
+    return let(pairs, render)
+
+
+def _list_json(value: Column) -> Column:
+    """The value's array or key-value list as plain JSON of any depth; NULL without one.
+
+    Works from the inside out: each step replaces one innermost list by a
+    ``plain`` member holding its finished text, until only the outermost is
+    left.  There are as many steps as lists.  Text that is no OTLP/JSON
+    list stays as it is.
+    """
+    text = F.coalesce(value.arrayValue, value.kvlistValue)
+    start = F.concat(F.when(value.arrayValue.isNotNull(), F.lit('{"arrayValue":')).otherwise(F.lit('{"kvlistValue":')), text, F.lit("}"))
+
+    def step(rest: Column, _: Column) -> Column:
+        return let(
+            F.regexp_extract(rest, _INNERMOST_LIST, 0),
+            lambda found: F.when(found == "", rest).otherwise(
+                F.replace(rest, found, F.concat(F.lit('"plain":'), json_quote(_innermost_json(found))))
+            ),
+        )
+
+    steps = F.sequence(F.lit(0), F.regexp_count(text, F.lit(_LIST_START)))
+    return F.coalesce(F.get_json_object(F.aggregate(steps, start, step), "$.plain"), text)
 
 
 def attribute_text(value: Column) -> Column:
@@ -203,7 +226,7 @@ def attribute_text(value: Column) -> Column:
         value.intValue.cast("string"),
         double_text(value.doubleValue),
         F.base64(value.bytesValue),
-        _list_json(F.coalesce(value.arrayValue, value.kvlistValue), value.kvlistValue.isNotNull(), NESTED_DEPTH - 1),
+        _list_json(value),
         F.lit(""),
     )
 

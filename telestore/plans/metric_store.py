@@ -170,6 +170,25 @@ def latest_value_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("db", "metric", "series_key", "last.ts", "last.val", "n_points")
 
 
+def hourly_rollup(points: DataFrame) -> DataFrame:
+    """One row per series and UTC hour: points, finite values, and their least, largest and sum."""
+    hour = F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(3_600_000_000)))
+    finite = F.when(~F.isnan("val") & (F.abs("val") != float("inf")), F.col("val"))
+    rows = points.select("db", "metric", series_key(F.col("tags")).alias("series_key"), hour.alias("hour"), finite.alias("val"))
+    return rows.groupBy("db", "metric", "series_key", "hour").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.count("val").alias("n_values"),
+        F.min("val").alias("val_min"),
+        F.max("val").alias("val_max"),
+        F.sum("val").alias("val_sum"),
+    )
+
+
+def series_rollup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored points rolled up by series and hour, to size downsampled tables."""
+    return hourly_rollup(stored_points(spark, shared_store(spark, data_dir)))
+
+
 def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct series, points and tag keys per table."""
     pts = stored_points(spark, shared_store(spark, data_dir))

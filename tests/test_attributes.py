@@ -75,6 +75,12 @@ def test_nested_lists_render_plainly_and_keep_all_text(spark):
         ('{"values":[{"stringValue":"x\\u0085y\\u2028z"}]}', None, '["x\u0085y\u2028z"]'),
         ('{"values":[{"doubleValue":1.0},{"doubleValue":2.5},{"doubleValue":"NaN"}]}', None, '[1,2.5,"NaN"]'),
         (None, '{"values":[{"key":"k","value":{"intValue":"7"}}]}', '{"k":7}'),
+        ('{"values":[' + '{"arrayValue":{"values":[' * 11 + '{"stringValue":"deep"}' + "]}}" * 11 + "]}", None, "[" * 12 + '"deep"' + "]" * 12),
+        ('{"values":[{"stringValue":"]}{\\"arrayValue\\":{}"},{"arrayValue":{}},{"arrayValue":{}}]}', None, '["]}{\\"arrayValue\\":{}",[],[]]'),
+        (None, '{ "values" : [ {"value": {"kvlistValue": {"values": []}}, "key": "kvlistValue"} ] }', '{"kvlistValue":{}}'),
+        ("{}", None, "[]"),
+        (None, "{}", "{}"),
+        ('{"values":[{"stringValue":"' + "long [text] " * 4000 + '"}]}', None, '["' + "long [text] " * 4000 + '"]'),
     ]
     rows = [((None, None, None, None, None, array, pairs), want) for array, pairs, want in cases]
     out = spark.createDataFrame(rows, f"v {value}, want string").select(attribute_text(F.col("v")).alias("got"), "want").collect()

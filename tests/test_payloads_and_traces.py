@@ -28,6 +28,22 @@ def test_parse_lines_reasons_and_numbers(spark):
     assert out[2].resourceMetrics[0].scopeMetrics[0].metrics[0].sum.dataPoints[0].asInt == 6
 
 
+def test_parse_lines_takes_exactly_one_object(spark):
+    # made-up landing lines, deliberately broken
+    cases = {
+        '{"resourceMetrics":[]}{"resourceMetrics":[{}]}': "malformed",
+        '{"resourceMetrics":[]},{"resourceMetrics":[]}': "malformed",
+        '{"resourceMetrics":[]}] [{}': "malformed",
+        '{"resourceMetrics":[]} x}': "malformed",
+        '{"resourceMetrics":{}}': "no_resource_metrics",
+        '{"resourceMetrics":null}': "no_resource_metrics",
+        '{"resourceMetrics":[],"seal":{"x":[1,2]}}': None,
+        '{"resourceMetrics":[]}': None,
+    }
+    lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(cases)], METRIC_PAYLOADS)
+    assert {r.line: r.reason for r in parse_lines(lines).collect()} == cases
+
+
 def _config(name, dims=("service.name",), fields=(), scope="name", parts=8, ttl=24):
     return (name, parts, ttl, 10, 100, None, "spans", list(dims), list(fields), scope)
 
