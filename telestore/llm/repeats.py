@@ -81,6 +81,24 @@ def suffix_ranks(text: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def pack_places(doc: np.ndarray, offset: np.ndarray, count: np.ndarray, seed: np.ndarray) -> bytes:
+    """Where pieces come from, as differences with equal bytes together, so that they compress well.
+
+    Half of a k-mer's hash is enough to tell the groups of one task apart;
+    strings that meet by chance are still compared as text.
+    """
+    steps = np.stack([np.diff(doc, prepend=0), np.diff(offset, prepend=0), count])
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1))
+    return pa.compress(planes.tobytes() + seed.astype(np.uint32).tobytes(), _CODEC, asbytes=True)
+
+
+def unpack_places(packed: bytes, n: int) -> np.ndarray:
+    """Rows doc, offset, count and k-mer of the ``n`` packed pieces."""
+    data = np.frombuffer(pa.decompress(packed, 28 * n, _CODEC, asbytes=True), np.uint8)
+    steps = np.ascontiguousarray(data[:24 * n].reshape(3, 8, n).transpose(0, 2, 1)).view(np.int64).reshape(3, n)
+    return np.stack([np.cumsum(steps[0]), np.cumsum(steps[1]), steps[2], data[24 * n:].view(np.uint32).astype(np.int64)])
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Byte ranges of each document (doc_id, text) covered by strings of documents with a smaller doc_id."""
     n_parts = _parts(docs)
@@ -96,14 +114,14 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 ends = np.flatnonzero(np.diff(part, append=-1)) + 1
                 rows = []
                 for a, b in zip([0, *ends[:-1]], ends, strict=True):
-                    where = np.stack([ids[first + text[a:b]], start[a:b] - bounds[text[a:b]], count[a:b], seed[a:b].view(np.int64)])
+                    where = pack_places(ids[first + text[a:b]], start[a:b] - bounds[text[a:b]], count[a:b], seed[a:b])
                     body = data[_spans(start[a:b], count[a:b] + MATCH_BYTES - 1)]
-                    rows.append((int(part[a]), where.tobytes(), len(body), pa.compress(body.tobytes(), _CODEC, asbytes=True)))
+                    rows.append((int(part[a]), int(b - a), where, len(body), pa.compress(body.tobytes(), _CODEC, asbytes=True)))
                 if rows:
-                    yield pa.record_batch(dict(zip(("part", "places", "size", "body"), map(list, zip(*rows, strict=True)), strict=True)))
+                    yield pa.record_batch(dict(zip(("part", "n", "places", "size", "body"), map(list, zip(*rows, strict=True)), strict=True)))
 
     def search(table: pa.Table) -> pa.Table:
-        places = np.concatenate([np.frombuffer(p.as_py(), np.int64).reshape(4, -1) for p in table.column("places")], axis=1)
+        places = np.concatenate([unpack_places(p.as_py(), n.as_py()) for p, n in zip(table.column("places"), table.column("n"), strict=True)], axis=1)
         text = np.concatenate([np.frombuffer(pa.decompress(b.as_py(), n.as_py(), _CODEC, asbytes=True), np.uint8)
                                for b, n in zip(table.column("body"), table.column("size"), strict=True)])
         doc, offset, count, seed = places
@@ -119,7 +137,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         text = text[_spans(begin, size)]
         begin = np.cumsum(size) - size
         # equal pieces are sorted once
-        _, one, same = np.unique(np.stack([range_hashes(text, begin, begin + size), seed[kept].view(np.uint64)], axis=1).view("u8,u8").ravel(),
+        _, one, same = np.unique(np.stack([range_hashes(text, begin, begin + size), seed[kept].astype(np.uint64)], axis=1).view("u8,u8").ravel(),
                                  return_index=True, return_inverse=True)
         ranks = suffix_ranks(text[_spans(begin[one], size[one])])
         ranks = ranks[_spans((np.cumsum(size[one]) - size[one])[same], count)]
@@ -134,7 +152,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         last = np.flatnonzero(hit[1:-1] & ~(hit[2:] & joined[1:]))
         return pa.table({"doc_id": holder[first], "start": at[first], "end": at[last] + MATCH_BYTES})
 
-    cuts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(cut, "part long, places binary, size long, body binary")
+    cuts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(cut, "part long, n long, places binary, size long, body binary")
     return cuts.groupBy("part").applyInArrow(search, "doc_id long, start long, end long")
 
 
