@@ -25,6 +25,8 @@ SEED_BYTES = 16
 #: Bytes of document text behind a task of the search, and of the removal, about.
 PART_BYTES = 6_000_000
 _CODEC = "zstd"
+#: Pieces overlap, so their text is most of what is shuffled and worth a slower compression.
+TEXT_LEVEL = 6
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -116,7 +118,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 for a, b in zip([0, *ends[:-1]], ends, strict=True):
                     where = pack_places(ids[first + text[a:b]], start[a:b] - bounds[text[a:b]], count[a:b], seed[a:b])
                     body = data[_spans(start[a:b], count[a:b] + MATCH_BYTES - 1)]
-                    rows.append((int(part[a]), int(b - a), where, len(body), pa.compress(body.tobytes(), _CODEC, asbytes=True)))
+                    rows.append((int(part[a]), int(b - a), where, len(body), pa.Codec(_CODEC, compression_level=TEXT_LEVEL).compress(body.tobytes(), asbytes=True)))
                 if rows:
                     yield pa.record_batch(dict(zip(("part", "n", "places", "size", "body"), map(list, zip(*rows, strict=True)), strict=True)))
 
