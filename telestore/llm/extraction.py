@@ -39,6 +39,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 OPTIONAL_END = frozenset("p li dt dd tr td th option".split())
 PAGE_FURNITURE = frozenset("nav footer aside form button header menu dialog fieldset".split())
 ARTICLE = frozenset("article main".split())
+#: Elements around the whole page, whose marks tell nothing about a block.
+PAGE = frozenset("html body".split())
 #: Words in class, id and role names that mark what is not the article.
 MARKED = frozenset(
     "ad ads advert advertisement adverts banner banners breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
@@ -59,9 +61,18 @@ class Block:
 
 
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order, character references decoded and white space joined."""
+    """The text blocks of a page in order, character references decoded and white space joined.
+
+    The marks of the main article element and of those around it, such as a
+    layout "with-sidebar", do not count for blocks in an article.
+    """
     found: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    # Tag, number of the element if it is marked, and number of the article if it is one, both from 1.
+    open_tags: list[tuple[str, int, int]] = []
+    marks: list[list[int]] = []
+    # Whether it is an article or else a main element, its words outside links, and the marks on and around it.
+    articles: list[tuple[bool, int, list[int]]] = []
+    n_marked = 0
     parts: list[str] = []
     linked = links = 0
 
@@ -70,9 +81,13 @@ def blocks(page: str) -> list[Block]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            marked = any(m for _, m, _ in open_tags)
-            found.append(Block(text, text.count(" ") + 1, linked, marked, any(a for _, _, a in open_tags),
+            marks.append([m for _, m, _ in open_tags if m])
+            inside = [a for _, _, a in open_tags if a]
+            found.append(Block(text, text.count(" ") + 1, linked, bool(marks[-1]), bool(inside),
                                any(re.fullmatch("h[1-6]", t) for t, _, _ in open_tags)))
+            for a in inside:
+                kind, words, around = articles[a - 1]
+                articles[a - 1] = kind, words + found[-1].words - linked, around
         linked = 0
 
     for piece in _PIECE.finditer(page):
@@ -103,8 +118,16 @@ def blocks(page: str) -> list[Block]:
                 open_tags.pop()
             inside = any(a for _, _, a in open_tags)
             furniture = tag in PAGE_FURNITURE and not (tag == "header" and inside)
-            open_tags.append((tag, furniture or _marks(piece["attributes"]), tag in ARTICLE))
+            marked = tag not in PAGE and (furniture or _marks(piece["attributes"]))
+            n_marked += marked
+            if tag in ARTICLE:
+                articles.append((tag == "article", 0, [m for _, m, _ in open_tags if m] + [n_marked] * marked))
+            open_tags.append((tag, n_marked * marked, len(articles) * (tag in ARTICLE)))
     close()
+    around = set(max(articles, key=lambda a: a[:2])[2]) if articles else set()
+    for block, own in zip(found, marks, strict=True):
+        if block.in_article:
+            block.marked = not around.issuperset(own)
     return found
 
 

@@ -22,6 +22,15 @@ def test_article_without_its_surroundings():
     assert main_text(page).split("\n") == ["Bridge & flood", "One.", LONG + " Then more", "A link in text <b>", "First", "Second"]
 
 
+def test_marks_around_the_article_do_not_count():
+    comments = f"<section id=comments><article class=comment><p>{LONG}</p></article></section>"
+    for page in (f"<body class='no-sidebar'><article><p>{LONG}<p>{LONG}</article>{comments}",
+                 f"<main class='has-sidebar'><div class='layout with-sidebar'><article class='share'><p>{LONG}<p>{LONG}<div class=related>{LONG}</div></article></div>{comments}</main>",
+                 f"<div id='main' class='header-fixed'><aside><article><p>{LONG}</article></aside><form><article><p>{LONG}<p>{LONG}</article></form>{comments}</div>",
+                 f"<body class='no-sidebar'>{MENU}<p>{LONG}<p>{LONG}"):
+        assert main_text(page).split("\n") == [LONG, LONG]
+
+
 def test_page_without_article_markup():
     page = f"{MENU}<h2>Bridge plan</h2><p>{LONG}<p>Short line.<p>{LONG}</p><p><a href=1>More news</a><p><a href=2>Older news</a>"
     assert main_text(page).split("\n") == ["Bridge plan", LONG, "Short line.", LONG]
