@@ -94,6 +94,14 @@ def test_payload_chunks_respect_limits(spark):
     assert chunked.count() == 50
 
 
+def test_payload_chunks_respect_summed_bytes(spark):
+    df = spark.range(0, 200, 1, 3).selectExpr("'d' db", "'m' metric", "date'2026-11-02' ts_date", "repeat('é', cast(id % 40 as int)) payload")
+    size = F.octet_length(F.to_json(F.struct(*df.columns))) + 1
+    chunks = payload_chunks(df, max_lines=50, max_bytes=1_000).groupBy("db", "metric", "ts_date", "chunk_id").agg(F.sum(size).alias("size"), F.count("*").alias("n")).collect()
+    assert sum(c.n for c in chunks) == 200 and max(c.n for c in chunks) > 1
+    assert max(c["size"] for c in chunks) <= 1_000
+
+
 def test_sweep_deletes_only_expired_days_of_own_store(spark, tmp_path):
     from telestore.store.maintenance import sweep_partitions
 
