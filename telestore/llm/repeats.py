@@ -110,6 +110,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             ids = batch.column(0).to_numpy()
             for first, data, bounds in text_slices(batch.column(1)):
                 start, count, seed, text = pieces(data, bounds)
+                if not len(start):
+                    continue
                 part = (seed % np.uint64(n_parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 start, count, seed, text, part = (x[order] for x in (start, count, seed, text, part))

@@ -36,5 +36,11 @@ def test_removal_equals_a_scan(spark):
     assert got == brute(rows)
 
 
+def test_short_texts_only(spark):
+    rows = [(1, "short", None), (2, None, None), (3, "short", None)]
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == brute(rows)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
