@@ -147,19 +147,13 @@ def _bool_text(b: Column) -> Column:
     return F.when(b, F.lit("true")).when(~b, F.lit("false"))
 
 
-def _token_text(number: Column) -> Column:
-    """A double's JSON token in the form of :func:`double_text`: ``1.0E21`` becomes ``1e+21``."""
-    short = F.regexp_replace(number, r"\.0+(?=$|[eE])", "")
-    return F.regexp_replace(F.regexp_replace(short, r"[eE]\+?(?=[0-9])", "e+"), "E-", "e-")
-
-
 def _plain_json(value: Column) -> Column:
     """Compact JSON of one value parsed from OTLP/JSON text."""
     return F.coalesce(
         json_quote(value.stringValue),
         _bool_text(value.boolValue),
         value.intValue,
-        F.when(value.doubleValue.isin(*_NON_FINITE), json_quote(value.doubleValue)).otherwise(_token_text(value.doubleValue)),
+        F.when(value.doubleValue.isin(*_NON_FINITE), json_quote(value.doubleValue)).otherwise(double_text(value.doubleValue.cast("double"))),
         json_quote(value.bytesValue),
         value.plain,
         F.lit("null"),

@@ -98,7 +98,12 @@ def routed_points(
     ``arrival_col`` names the column holding each request's arrival time.
     Lineage columns of the input are carried through.
     """
-    pts = data_points(routable_metrics(requests, dedup_names), int_values)
+    return points_of_metrics(routable_metrics(requests, dedup_names), time_source, arrival_col, int_values)
+
+
+def points_of_metrics(metrics: DataFrame, time_source: str = "arrival", arrival_col: str = "received_at", int_values: str = "cast") -> DataFrame:
+    """The routed points of some of the metrics that :func:`routable_metrics` gives."""
+    pts = data_points(metrics, int_values)
     pts = pts.withColumn("tags", merge_tags(F.col("resource_tags"), attribute_map(F.col("point_attributes"))))
     pts = pts.withColumn("db", F.concat(F.lit(DB_PREFIX), F.col("service")))
     pts = pts.withColumn("ts", stamp_time(F.col(arrival_col), F.col("point_time"), time_source))

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,3 +48,18 @@ def made_in_this_run(path: str) -> bool:
     """
     path = path.rstrip("/")
     return any(path == root or path.startswith(root + "/") for root in _made_here)
+
+
+def stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` written once to a fresh run folder and read back, and that folder."""
+    folder = new_run_dir(df.sparkSession, name)
+    df.write.parquet(f"{folder}/table")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table"), folder
+
+
+def remove_run_dir(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`new_run_dir` made in this process, once nothing reads it."""
+    if folder not in _made_here:
+        raise ValueError(f"not a run folder of this process: {folder}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

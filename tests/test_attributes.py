@@ -49,6 +49,13 @@ def test_attribute_text_of_every_member(spark):
     }
 
 
+def test_doubles_inside_lists_read_like_those_outside(spark):
+    texts = {"12345678.5": "12345678.5", "0.0005": "0.0005", "1e-5": "0.00001", "1.5E-7": "1.5e-7", "3.0": "3", "1e21": "1e+21", "0.0": "0", '"NaN"': '"NaN"'}
+    values = ",".join(f'{{"doubleValue":{t}}}' for t in texts)
+    df = spark.createDataFrame([([{"key": "a", "value": {"arrayValue": f'{{"values":[{values}]}}'}}],)], f"attrs {ATTRS}")
+    assert df.select(attribute_text(F.col("attrs")[0].value)).first()[0] == "[" + ",".join(texts.values()) + "]"
+
+
 def test_attribute_map_last_key_wins_and_empty_filter(spark):
     rows = [([
         {"key": "host", "value": {"stringValue": "a"}},
