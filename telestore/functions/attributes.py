@@ -147,13 +147,23 @@ def _bool_text(b: Column) -> Column:
     return F.when(b, F.lit("true")).when(~b, F.lit("false"))
 
 
+def _nested_double(token: Column) -> Column:
+    """A double's JSON token in the form of :func:`double_text`, from Java's own digits.
+
+    The search for fewer digits is left out, since nested values are
+    rendered inside several loops and every node of the plan counts there.
+    """
+    return let(token.cast("double").cast("string"), lambda s: F.when(s.isin("0.0", "-0.0"), F.substring_index(s, ".", 1)).otherwise(
+        let(_java_parts(s), _ecma_from_sci)))
+
+
 def _plain_json(value: Column) -> Column:
     """Compact JSON of one value parsed from OTLP/JSON text."""
     return F.coalesce(
         json_quote(value.stringValue),
         _bool_text(value.boolValue),
         value.intValue,
-        F.when(value.doubleValue.isin(*_NON_FINITE), json_quote(value.doubleValue)).otherwise(double_text(value.doubleValue.cast("double"))),
+        F.when(value.doubleValue.isin(*_NON_FINITE), json_quote(value.doubleValue)).otherwise(_nested_double(value.doubleValue)),
         json_quote(value.bytesValue),
         value.plain,
         F.lit("null"),

@@ -39,7 +39,7 @@ from telestore.plans.ingest import (
 from telestore.schemas import POINT_COLUMNS
 from telestore.sources.tables import read_metric_requests, read_table
 from telestore.store import layout
-from telestore.store.maintenance import compact_days, payload_chunks, retention_plan, sweep_partitions, ttl_filter
+from telestore.store.maintenance import compact_days, payload_chunks, remove_repeats, retention_plan, sweep_partitions, ttl_filter
 from telestore.workspace import new_run_dir
 
 _stores: dict[tuple, str] = {}
@@ -124,6 +124,13 @@ def compact_closed_days(spark: SparkSession, data_dir: str, now: dt.datetime = N
     return compact_days(spark, root, now)
 
 
+def remove_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean-up job on a fresh store: requests that arrived several times are stored once."""
+    root = build_store(spark, data_dir, new_run_dir(spark, "store-clean"))
+    remove_repeats(spark, root, read_metric_requests(spark, data_dir, full=True))
+    return stored_points(spark, root)
+
+
 def sql_query(spark: SparkSession, data_dir: str, sql_text: str | None = None) -> DataFrame:
     """Run SQL over the stored points, registered as the view ``points``.
 

@@ -23,6 +23,7 @@ from telestore.plans.ingest import registry_now
 from telestore.plans.metric_store import shared_store
 from telestore.schemas import POINT_PARTITIONS, POINTS
 from telestore.store import layout
+from telestore.store.versions import version_numbers
 
 CATALOG_THREADS = 8
 # Tables whose catalog calls are in flight at once.
@@ -36,7 +37,13 @@ def _quote(s: str) -> str:
 
 
 def register_store(spark: SparkSession, root: str) -> str:
-    """Register the store's points as a catalog table; returns its qualified name."""
+    """Register the store's points as a catalog table; returns its qualified name.
+
+    The table reads the folder that batches write, so a store whose points
+    were rewritten since cannot be published.
+    """
+    if version_numbers(spark, root):
+        raise ValueError(f"the points of {root} are kept in versions, which a catalog table cannot follow")
     digest = hashlib.sha256(root.encode()).hexdigest()[:12]
     db = f"telestore_store_{digest}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION {_quote(root + '/catalog/' + db + '.db')}")

@@ -18,7 +18,8 @@ A store is one folder holding four Parquet datasets:
 Every write replaces exactly the ``batch_id`` partitions it produces
 (dynamic partition overwrite), so re-running a batch, also after it failed
 half-way, leaves the same rows as one clean run.  Reads always use the
-declared schemas, so partition values such as ``007`` stay text.
+declared schemas, so partition values such as ``007`` stay text.  Rewrites
+and snapshots of the points are kept by :mod:`telestore.store.versions`.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from telestore.schemas import POINT_PARTITIONS, POINTS, REGISTRY, REJECTS, TABLE_COUNTS
+from telestore.store import versions
 
 POINTS_DIR = "points"
 REGISTRY_DIR = "registry"
@@ -108,11 +110,16 @@ def write_points(points: DataFrame, root: str, batch_id: str | Column) -> None:
     write_batches(df, points_path(root), POINT_PARTITIONS)
 
 
-def read_points(spark: SparkSession, root: str) -> DataFrame:
-    """All stored points (filter on db, ts_date or batch_id to prune folders)."""
+def batch_points(spark: SparkSession, root: str) -> DataFrame:
+    """The points as batches wrote them, also those that a rewrite has replaced."""
     return read_dataset(spark, points_path(root), POINTS)
 
 
+def read_points(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """All stored points now, or in one version (filter on db, ts_date or batch_id to prune folders)."""
+    return versions.visible_points(spark, root, batch_points(spark, root), version)
+
+
 def write_registry_rows(rows: DataFrame, root: str, batch_id: str) -> None:
     """Store the registry rows one batch added, replacing those it wrote before."""
     write_batches(_conform(rows, REGISTRY, batch_id).hint("rebalance"), f"{root}/{REGISTRY_DIR}", ["batch_id"])
