@@ -8,20 +8,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import attrs, metric, npoint, requests_df, resource
-from telestore.operators.registry import TableSettings
-from telestore.plans.ingest import IngestOptions, ingest_batch
 from telestore.store import layout, versions
 from telestore.store.maintenance import compact_days, remove_repeats
 from telestore.workspace import new_run_dir
 
 T0 = dt.datetime(2026, 11, 2, 1, tzinfo=dt.timezone.utc)
-OPTIONS = IngestOptions(settings=TableSettings(partition_num=4))
 
 
 def request(i, at, val, sender="gw"):
     return i, at, sender, [resource(attrs(**{"service.name": "api"}), [metric("lat", "gauge", [npoint(val), npoint(val)])])]
 
 
+def write(spark, requests, root, batch):
+    """Stores routed points directly, which is all these tests need of an ingest."""
+    resources = requests.select("request_id", "received_at", F.explode("resourceMetrics").alias("r"), F.lit(0).alias("resource_pos"))
+    points = resources.select("*", F.lit(0).alias("metric_pos"), F.posexplode(F.col("r").scopeMetrics[0].metrics[0].gauge.dataPoints).alias("point_pos", "p"))
+    none = F.create_map().cast("map<string,string>")
+    layout.write_points(points.select("request_id", "received_at", "resource_pos", "metric_pos", "point_pos", F.lit("metrics_api").alias("db"), F.lit("lat").alias("metric"),
+                                      F.lit("gauge").alias("metric_type"), F.col("received_at").alias("ts"), F.col("p.asDouble").alias("val"),
+                                      none.alias("tags"), none.alias("fields"), F.lit(0).alias("bucket")), root, batch)
+
+
 def rows(spark, root, version=None):
     return sorted((r.request_id, r.received_at, r.point_pos, r.val) for r in layout.read_points(spark, root, version).collect())
 
@@ -33,7 +40,7 @@ def files(spark, root):
 def test_compaction_merges_batches_and_leaves_open_days(spark):
     root = new_run_dir(spark, "test-store")
     for i in range(4):
-        ingest_batch(spark, requests_df(spark, [request(i, T0 + dt.timedelta(hours=i), 1.0), request(10 + i, T0 + dt.timedelta(hours=24), 2.0)]), root, f"b-{i}", OPTIONS)
+        write(spark, requests_df(spark, [request(i, T0 + dt.timedelta(hours=i), 1.0), request(10 + i, T0 + dt.timedelta(hours=24), 2.0)]), root, f"b-{i}")
     before = rows(spark, root)
     n_files = files(spark, root)
     now = T0 + dt.timedelta(hours=25)
@@ -42,9 +49,9 @@ def test_compaction_merges_batches_and_leaves_open_days(spark):
     assert rows(spark, root) == before
     assert (n_files, files(spark, root)) == (8, 5)
     # a batch that runs again changes nothing, one that comes late is seen
-    ingest_batch(spark, requests_df(spark, [request(0, T0, 1.0), request(10, T0 + dt.timedelta(hours=24), 2.0)]), root, "b-0", OPTIONS)
+    write(spark, requests_df(spark, [request(0, T0, 1.0), request(10, T0 + dt.timedelta(hours=24), 2.0)]), root, "b-0")
     assert rows(spark, root) == before
-    ingest_batch(spark, requests_df(spark, [request(50, T0, 5.0)]), root, "b-late", OPTIONS)
+    write(spark, requests_df(spark, [request(50, T0, 5.0)]), root, "b-late")
     assert len(rows(spark, root)) == len(before) + 2
     compact_days(spark, root, now + dt.timedelta(hours=24))
     assert len(rows(spark, root)) == len(before) + 2
@@ -57,7 +64,7 @@ def test_repeats_leave_the_store_in_one_step(spark, monkeypatch):
         request(1, T0, 1.0), request(1, T0, 1.0), request(1, later, 1.0), request(2, T0, float("nan"), None), request(2, later, float("nan"), None),
         request(3, T0, 1.0), request(3, later, 2.0), request(4, T0, 1.0, "a"), request(4, later, 1.0, "b")])
     root = new_run_dir(spark, "test-store")
-    ingest_batch(spark, requests, root, "b-1", OPTIONS)
+    write(spark, requests, root, "b-1")
     before = layout.read_points(spark, root).count()
 
     def fail(*_):
@@ -77,7 +84,7 @@ def test_repeats_leave_the_store_in_one_step(spark, monkeypatch):
 def test_versions_never_change(spark):
     root = new_run_dir(spark, "test-store")
     source = new_run_dir(spark, "test-store")
-    ingest_batch(spark, requests_df(spark, [request(i, T0 + dt.timedelta(days=i), float(i)) for i in range(3)]), source, "b-1", OPTIONS)
+    write(spark, requests_df(spark, [request(i, T0 + dt.timedelta(days=i), float(i)) for i in range(3)]), source, "b-1")
     points, none = layout.read_points(spark, source), layout.batch_points(spark, root)
     for i in range(2):
         versions.commit_append(spark, root, points.where(F.col("request_id") == i), none)
