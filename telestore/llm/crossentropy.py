@@ -6,9 +6,10 @@ background counts are scaled to the amount of target text, so the models
 have seen equally much.  A document's score is the mean difference of its
 words' losses under the two: the lower, the more it is like the target.
 
-Counting and scoring share one shuffle by n-gram.  The task that gets all
-occurrences of an n-gram knows its counts in both corpora, works out what it
-adds to each document's loss, and sends those parts back.
+Documents are dealt over blocks of bounded size.  A block sums its n-grams
+before anything is shuffled, so the commonest word is one entry a block.
+Tasks by n-gram add those sums up and send every block the totals it asked
+for, with which it scores its own documents.
 """
 
 from __future__ import annotations
@@ -24,141 +25,116 @@ from telestore.llm.storing import stored
 from telestore.llm.tokens import SPACED, find_words, mixed, text_slices
 from telestore.sources.tables import table_path
 
-#: Words in a block of documents, and n-grams in a counting task, about.
-BLOCK_WORDS = 2_000_000
-PART_GRAMS = 4_000_000
+#: Words in a block of documents, about, and words behind a task that adds up n-grams.
+BLOCK_WORDS = 1_000_000
+PART_WORDS = 2_000_000
 #: Occurrences that smoothing lends every word after every context.
 SMOOTHING = 0.01
-#: The vocabulary is counted in one of this many slices of the words' hashes.
-VOCABULARY_SLICES = 16
 #: Ids of target documents that are sent to every task at most; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 _START = np.uint64(0x5851F42D4C957F2D)
+_CONTEXT = np.uint64(0x2545F4914F6CDD1D)
+_PAIRED = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _grams(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Contexts, bigrams and the text of each word; the first word of a text follows a start mark."""
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    before = np.concatenate([hashes[:1], hashes[:-1]])
-    before[bounds[:-1][np.diff(bounds) > 0]] = _START
-    return before, mixed(before * np.uint64(0x9E3779B97F4A7C15) + hashes), text
-
-
-def corpus_size(docs: DataFrame, slices: int = VOCABULARY_SLICES) -> tuple[int, int, int]:
-    """Words of the target documents, of the others, and distinct words of all (estimated from one slice)."""
+def corpus_size(docs: DataFrame) -> tuple[int, int, int]:
+    """Words of the target documents, of the others, and distinct words of all."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            target = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            for first, data, bounds in text_slices(batch.column(1)):
+            target = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            for first, data, bounds in text_slices(batch.column(0)):
                 words = find_words(data, bounds, SPACED)
                 n = np.diff(words.bounds)
                 mine = target[first:first + len(n)]
-                some = np.unique(words.hashes[words.hashes % np.uint64(slices) == 0])
-                yield pa.record_batch({"word": pa.array([None, *some.view(np.int64)], pa.int64()),
-                                       "n_target": pa.array([n[mine].sum(), *[0] * len(some)], pa.int64()),
-                                       "n_other": pa.array([n[~mine].sum(), *[0] * len(some)], pa.int64())})
+                seen = np.unique(words.hashes)
+                yield pa.record_batch({"word": pa.array([None, *seen.view(np.int64)], pa.int64()),
+                                       "n_target": pa.array([n[mine].sum(), *[0] * len(seen)], pa.int64()),
+                                       "n_other": pa.array([n[~mine].sum(), *[0] * len(seen)], pa.int64())})
 
-    found = docs.select("doc_id", "text", "target").mapInArrow(count, "word long, n_target long, n_other long")
+    found = docs.select("text", "target").mapInArrow(count, "word long, n_target long, n_other long")
     row = found.groupBy("word").agg(F.sum("n_target").alias("t"), F.sum("n_other").alias("o")).agg(F.sum("t"), F.sum("o"), F.count("word")).first()
-    return row[0] or 0, row[1] or 0, max(1, (row[2] or 0) * slices)
+    return row[0] or 0, row[1] or 0, max(1, row[2] or 0)
 
 
-def score_documents(docs: DataFrame, slices: int = VOCABULARY_SLICES) -> DataFrame:
+def _block_grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct n-grams in order, the place of each occurrence in them, its text, and the words of each text.
+
+    The first half of the occurrences are contexts, the other half bigrams.
+    The first word of a text follows a start mark.
+    """
+    contexts, bigrams, counts = [], [], []
+    for _, data, bounds in text_slices(texts):
+        words = find_words(data, bounds, SPACED)
+        before = np.concatenate([words.hashes[:1], words.hashes[:-1]])
+        before[words.bounds[:-1][np.diff(words.bounds) > 0]] = _START
+        contexts.append(mixed(before ^ _CONTEXT))
+        bigrams.append(mixed(before * _PAIRED + words.hashes))
+        counts.append(np.diff(words.bounds))
+    n_words = np.concatenate(counts)
+    grams, at = np.unique(np.concatenate(contexts + bigrams), return_inverse=True)
+    return grams, at, np.tile(np.repeat(np.arange(len(n_words)), n_words), 2), n_words
+
+
+def score_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_words and ``difference`` of each document (doc_id, text, target).
 
     ``difference`` is the mean over the words of target loss less background
     loss, in nats; null for texts without words.  A document is scored by
     the counts of all others, never its own.  A null ``target`` counts as
-    false.  doc_id must be unique.  Other columns are ignored.
+    false.  Rows that repeat a doc_id are documents of their own.  Other
+    columns are ignored.
     """
-    docs = docs.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
-    n_target, n_other, n_vocabulary = corpus_size(docs, slices)
-    n_parts = max(8, 2 * (n_target + n_other) // PART_GRAMS)
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
+    n_target, n_other, n_vocabulary = corpus_size(docs)
+    n_blocks = max(8, (n_target + n_other) // BLOCK_WORDS)
+    n_parts = max(8, (n_target + n_other) // PART_WORDS)
     scale = n_target / n_other if n_other else 0.0
-
-    def block(parts: list) -> Iterator[dict]:
-        ids, targets, counts = (np.concatenate([p[i] for p in parts]) for i in range(3))
-        shift = np.cumsum([0, *[len(p[0]) for p in parts]])[:-1]
-        name = int(ids[0])
-        yield {"part": name % n_parts, "block": name, "kind": 0, "grams": ids.tobytes(), "texts": counts.tobytes(), "targets": b""}
-        for kind, at in ((1, 3), (2, 4)):
-            grams = np.concatenate([p[at] for p in parts])
-            texts = np.concatenate([p[5] + s for p, s in zip(parts, shift, strict=True)])
-            order = np.argsort(grams >> np.uint64(20) << np.uint64(20) | texts.astype(np.uint64))
-            grams, texts = grams[order] >> np.uint64(20), texts[order].astype(np.int32)
-            cuts = np.searchsorted(grams, (np.arange(n_parts + 1, dtype=np.uint64) << np.uint64(44)) // np.uint64(n_parts))
-            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                if b > a:
-                    yield {"part": i, "block": name, "kind": kind, "grams": _planes(np.diff(grams[a:b], prepend=np.uint64(0))),
-                           "texts": _planes(texts[a:b]), "targets": np.packbits(targets).tobytes()}
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-        schema = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("kind", pa.int32()), *[(n, pa.binary()) for n in ("grams", "texts", "targets")]])
-        for batch in batches:
-            ids, target = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            for first, data, bounds in text_slices(batch.column(1)):
-                words = find_words(data, bounds, SPACED)
-                mine = slice(first, first + len(bounds) - 1)
-                parts.append((ids[mine], target[mine], np.diff(words.bounds), *_grams(words.hashes, words.bounds)))
-                size += len(words.hashes) + 4 * len(bounds)
-                if size >= BLOCK_WORDS:
-                    yield pa.RecordBatch.from_pylist(list(block(parts)), schema)
-                    parts, size = [], 0
-        if parts:
-            yield pa.RecordBatch.from_pylist(list(block(parts)), schema)
-
-    def losses(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        out = [{"block": r["block"], "kind": 0, "texts": r["grams"], "parts": r["texts"]} for r in rows if r["kind"] == 0]
-        sums: dict[int, list] = {}
-        for kind in (1, 2):
-            mine = [r for r in rows if r["kind"] == kind]
-            if not mine:
-                continue
-            grams, texts, target, source = [], [], [], []
-            for i, r in enumerate(mine):
-                t = _unplanes(r["texts"], np.int32)
-                grams.append(np.cumsum(_unplanes(r["grams"], np.uint64)))
-                texts.append(t)
-                target.append(np.unpackbits(np.frombuffer(r["targets"], np.uint8))[t].astype(bool))
-                source.append(np.full(len(t), i, np.int32))
-            grams, texts, target, source = map(np.concatenate, (grams, texts, target, source))
-            order = np.argsort(grams, kind="stable")
-            grams, texts, target, source = grams[order], texts[order], target[order], source[order]
-            new = np.diff(grams, prepend=grams[:1] + np.uint64(1)) != 0
-            gram = np.cumsum(new) - 1
-            in_target = np.bincount(gram, target)
-            in_other = np.bincount(gram) - in_target
-            pair = np.flatnonzero(new | (np.diff(texts, prepend=-1) != 0) | (np.diff(source, prepend=-1) != 0))
-            own = np.diff(np.append(pair, len(grams)))
-            gram, target = gram[pair], target[pair]
-            weight = SMOOTHING if kind == 2 else SMOOTHING * n_vocabulary
-            sign = 1.0 if kind == 2 else -1.0
-            t = in_target[gram] - own * target
-            o = (in_other[gram] - own * ~target) * scale
-            part = sign * own * (np.log(o + weight) - np.log(t + weight))
-            for i in np.unique(source[pair]):
-                held = source[pair] == i
-                sums.setdefault(mine[i]["block"], []).append((texts[pair][held], part[held]))
-        for name, found in sums.items():
-            texts, part = (np.concatenate(column) for column in zip(*found, strict=True))
-            present, at = np.unique(texts, return_inverse=True)
-            out.append({"block": name, "kind": 1, "texts": present.astype(np.int32).tobytes(), "parts": np.bincount(at, part).astype(np.float32).tobytes()})
-        return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("texts", pa.binary()), ("parts", pa.binary())]))
+    # rows are dealt by text too, so that one id on many rows does not fill a block
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
+
+    def count(table: pa.Table) -> pa.Table:
+        grams, at, text, _ = _block_grams(table.column("text"))
+        target = table.column("target").to_numpy().astype(bool)[text]
+        in_target, in_all = np.bincount(at, target, len(grams)).astype(np.int64), np.bincount(at, minlength=len(grams))
+        edges = [(i << 64) // n_parts for i in range(1, n_parts)]
+        cuts = [0, *np.searchsorted(grams, np.array(edges, np.uint64)), len(grams)]
+        rows = [{"part": i, "block": table.column("block")[0].as_py(), "grams": _planes(np.diff(grams[a:b], prepend=np.uint64(0))),
+                 "in_target": _planes(in_target[a:b]), "in_other": _planes((in_all - in_target)[a:b])}
+                for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+        return pa.Table.from_pylist(rows, pa.schema([("part", pa.int64()), ("block", pa.int64()), *[(n, pa.binary()) for n in ("grams", "in_target", "in_other")]]))
 
     def add_up(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        head = next(r for r in rows if r["kind"] == 0)
-        ids, counts = np.frombuffer(head["texts"], np.int64), np.frombuffer(head["parts"], np.int64)
-        total = np.zeros(len(ids))
-        for r in sorted((r for r in rows if r["kind"]), key=lambda r: r["texts"]):
-            total[np.frombuffer(r["texts"], np.int32)] += np.frombuffer(r["parts"], np.float32)
-        return pa.table({"doc_id": ids, "n_words": counts, "difference": pa.array(total / np.maximum(counts, 1), mask=counts == 0)})
-
-    dealt = docs.mapInArrow(deal, "part long, block long, kind int, grams binary, texts binary, targets binary")
-    parts = dealt.groupBy("part").applyInArrow(losses, "block long, kind int, texts binary, parts binary")
-    return parts.groupBy("block").applyInArrow(add_up, "doc_id long, n_words long, difference double")
+        grams = [np.cumsum(_unplanes(g.as_py(), np.uint64), dtype=np.uint64) for g in table.column("grams")]
+        _, at = np.unique(np.concatenate(grams), return_inverse=True)
+        ends = np.cumsum([len(g) for g in grams])[:-1]
+        totals = {}
+        for name in ("in_target", "in_other"):
+            sums = np.bincount(at, np.concatenate([_unplanes(c.as_py(), np.int64) for c in table.column(name)])).astype(np.int64)
+            totals[name] = pa.array([_planes(t) for t in np.split(sums[at], ends)], pa.binary())
+        return pa.table({"part": table.column("part"), "block": table.column("block"), **totals})
+
+    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        grams, at, text, n_words = _block_grams(texts.column("text"))
+        if not len(grams):
+            return pa.table({"doc_id": texts.column("doc_id"), "n_words": n_words, "difference": pa.nulls(len(n_words), pa.float64())})
+        totals = totals.sort_by("part")
+        in_target, in_other = (np.concatenate([_unplanes(c.as_py(), np.int64) for c in totals.column(n)]) for n in ("in_target", "in_other"))
+        context = np.zeros(len(grams), bool)
+        context[at[:len(at) // 2]] = True
+        pairs, own = np.unique(at * len(n_words) + text, return_counts=True)
+        gram, text = np.divmod(pairs, len(n_words))
+        target = texts.column("target").to_numpy().astype(bool)[text]
+        weight = np.where(context[gram], SMOOTHING * n_vocabulary, SMOOTHING)
+        t = in_target[gram] - own * target
+        o = (in_other[gram] - own * ~target) * scale
+        part = np.where(context[gram], -own, own) * (np.log(o + weight) - np.log(t + weight))
+        total = np.bincount(text, part, len(n_words))
+        return pa.table({"doc_id": texts.column("doc_id"), "n_words": n_words, "difference": pa.array(total / np.maximum(n_words, 1), mask=n_words == 0)})
+
+    sums = blocks.groupBy("block").applyInArrow(count, "part long, block long, grams binary, in_target binary, in_other binary")
+    totals = sums.groupBy("part").applyInArrow(add_up, "part long, block long, in_target binary, in_other binary")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, f"doc_id {kind}, n_words long, difference double")
 
 
 def _planes(values: np.ndarray) -> bytes:

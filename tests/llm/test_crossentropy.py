@@ -40,6 +40,7 @@ def brute(rows):
 
 @pytest.mark.parametrize("block_words", [300, 2_000_000])
 def test_scores_equal_plain_counts(spark, monkeypatch, block_words):
+    """One word makes up about a third of all text."""
     rng = random.Random(4)
     rows = []
     for i in range(150):
@@ -48,7 +49,8 @@ def test_scores_equal_plain_counts(spark, monkeypatch, block_words):
         rows.append((i * 11, " ".join(words), (True if good else rng.choice([False, None])) if i % 5 else None, None))
     rows += [(9_000, None, True, None), (9_001, "", None, ""), (9_002, "the " * 2_000, False, "")]
     monkeypatch.setattr(crossentropy, "BLOCK_WORDS", block_words)
-    got = {r.doc_id: (r.n_words, r.difference) for r in score_documents(spark.createDataFrame(rows, SCHEMA), slices=1).collect()}
+    monkeypatch.setattr(crossentropy, "PART_WORDS", block_words)
+    got = {r.doc_id: (r.n_words, r.difference) for r in score_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     want = brute(rows)
     assert got.keys() == want.keys()
     for i, (n, difference) in want.items():
@@ -62,3 +64,13 @@ def test_empty_table_and_no_target(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     out = score_documents(spark.createDataFrame([(1, "a b", None, "")], SCHEMA)).collect()
     assert out[0].n_words == 2 and math.isfinite(out[0].difference)
+
+
+def test_one_word_as_most_of_the_text_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(crossentropy, "BLOCK_WORDS", 500)
+    rows = [(i, "the " * (20 + i % 7) + f"w{i % 5}", i % 2 == 0, "") for i in range(200)]
+    want = brute(rows)
+    got = score_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(got) == 200 and all(r.difference == pytest.approx(want[r.doc_id][1], abs=1e-6) for r in got)
+    repeated = score_documents(spark.createDataFrame([(1 if i < 100 else i, *r) for i, *r in rows], SCHEMA)).collect()
+    assert sorted(r.difference for r in repeated) == pytest.approx(sorted(r.difference for r in got))
