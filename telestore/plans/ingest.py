@@ -6,6 +6,7 @@ One run of :func:`ingest_batch` stores one batch:
 2. compare the tables and columns the points need with the registry and
    write the additions (the registry is written before any point, since a
    registered column without data is harmless and the reverse is not);
+   writers that run at once agree here on the hash keys of a new table;
 3. give each point its hash bucket and append the points;
 4. write the rejects and the rows added to each table.
 
@@ -94,10 +95,9 @@ def _store_batch(spark, requests, points, root, batch_id, options, order, extra_
     # the whole registry counts, this batch's own earlier rows included, and
     # rows are only ever added: a table keeps its hash keys, and a series its
     # bucket, whatever the ids and the order of batches and however often one runs
-    prior = registry_now(spark, root)
-    observed = observed_columns(points, order, options.arrival_col)
-    additions = registry_additions(observed, prior, options.settings)
-    layout.append_registry_rows(additions, root, batch_id)
+    observed = observed_columns(points, order, options.arrival_col).checkpoint(eager=True)
+    layout.add_registry_rows(spark, root, batch_id, lambda rows: registry_additions(
+        observed, current_registry(rows.select(*REGISTRY_COLUMNS)), options.settings))
     registry = registry_now(spark, root)
 
     # 3. points

@@ -8,8 +8,9 @@ A store is one folder holding four Parquet datasets:
     time, so reads filtered on a database, a day or a table prune whole
     folders and row groups;
 ``registry``
-    the columns of every metric table, one row per (db, metric, key, role),
-    partitioned by the batch that added them;
+    the columns of every metric table, one row per (db, metric, key, role):
+    those known before the store, by batch, and in ``registry_added`` those
+    that batches added, as far as ``registry_log`` lists them;
 ``rejects``
     what a batch could not store, with a reason, partitioned by batch;
 ``counts``
@@ -24,15 +25,20 @@ and snapshots of the points are kept by :mod:`telestore.store.versions`.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from telestore.schemas import POINT_PARTITIONS, POINTS, REGISTRY, REJECTS, TABLE_COUNTS
-from telestore.store import versions
+from telestore.store import commits, versions
 
 POINTS_DIR = "points"
 REGISTRY_DIR = "registry"
+REGISTRY_ADDED_DIR = "registry_added"
+REGISTRY_LOG_DIR = "registry_log"
 REJECTS_DIR = "rejects"
 COUNTS_DIR = "counts"
 
@@ -125,14 +131,42 @@ def write_registry_rows(rows: DataFrame, root: str, batch_id: str) -> None:
     write_batches(_conform(rows, REGISTRY, batch_id).hint("rebalance"), f"{root}/{REGISTRY_DIR}", ["batch_id"])
 
 
-def append_registry_rows(rows: DataFrame, root: str, batch_id: str) -> None:
-    """Add registry rows under a batch; rows are never taken away again."""
-    added = _conform(rows, REGISTRY, batch_id).hint("rebalance")
-    added.write.mode("append").partitionBy("batch_id").parquet(f"{root}/{REGISTRY_DIR}")
+def add_registry_rows(spark: SparkSession, root: str, batch_id: str, additions: Callable[[DataFrame], DataFrame]) -> None:
+    """Add the rows that ``additions(registry rows so far)`` gives; rows are never taken away again.
+
+    Writers may run at once.  A writer that finds the registry changed since
+    it read it works out its rows anew, so a table new to several writers is
+    set up by one of them and the others only add columns to it.
+    """
+    log = f"{root}/{REGISTRY_LOG_DIR}"
+    while True:
+        folders = _registry_folders(spark, root)
+        folder = f"commit={uuid.uuid4().hex}"
+        added = _conform(additions(_registry_rows(spark, root, folders)), REGISTRY, batch_id).coalesce(1)
+        added.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(f"{root}/{REGISTRY_ADDED_DIR}/{folder}")
+        if spark.read.schema(REGISTRY).parquet(f"{root}/{REGISTRY_ADDED_DIR}/{folder}").isEmpty():
+            return
+        if commits.publish(spark, log, len(folders) + 1, {"folders": [*folders, folder]}):
+            return
+
+
+def _registry_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the published additions, oldest first: one for each batch that brought new columns."""
+    log = f"{root}/{REGISTRY_LOG_DIR}"
+    known = commits.published(spark, log)
+    return commits.read(spark, log, known[-1])["folders"] if known else []
+
+
+def _registry_rows(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    seeded = read_dataset(spark, f"{root}/{REGISTRY_DIR}", REGISTRY)
+    if not folders:
+        return seeded
+    added = spark.read.schema(REGISTRY).parquet(*[f"{root}/{REGISTRY_ADDED_DIR}/{f}" for f in folders])
+    return seeded.unionByName(added)
 
 
 def read_registry_rows(spark: SparkSession, root: str) -> DataFrame:
-    return read_dataset(spark, f"{root}/{REGISTRY_DIR}", REGISTRY)
+    return _registry_rows(spark, root, _registry_folders(spark, root))
 
 
 def write_rejects(rejects: DataFrame, root: str, batch_id: str) -> None:

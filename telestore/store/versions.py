@@ -3,8 +3,7 @@
 Batches write to the ``points`` folder.  A commit writes its rows to a new
 folder under ``merged`` and then publishes a small version file that names
 the folders which count and, for a rewrite, the batch rows they replace.
-The file is written aside and renamed, so a version exists completely or not
-at all; a commit that fails half-way leaves a folder nobody reads.  Earlier
+A version exists completely or not at all (:mod:`telestore.store.commits`); a commit that fails half-way leaves a folder nobody reads.  Earlier
 versions stay readable until their files are removed.
 
 Batches that arrive after a rewrite are seen at once.  A batch that was
@@ -14,7 +13,6 @@ rewritten and runs again changes nothing in what was rewritten.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
@@ -23,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telestore.schemas import POINT_PARTITIONS, POINTS
+from telestore.store import commits
 
 VERSIONS_DIR = "versions"
 MERGED_DIR = "merged"
@@ -58,22 +57,9 @@ class Version:
         return hidden
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _version_file(root: str, number: int) -> str:
-    return f"{root}/{VERSIONS_DIR}/{number:08d}.json"
-
-
 def version_numbers(spark: SparkSession, root: str) -> list[int]:
     """Published versions in order; none if the store was only written by batches."""
-    fs, path = _fs(spark, f"{root}/{VERSIONS_DIR}")
-    if not fs.exists(path):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(path)]
-    return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+    return commits.published(spark, f"{root}/{VERSIONS_DIR}")
 
 
 def load_version(spark: SparkSession, root: str, number: int | None = None) -> Version | None:
@@ -85,17 +71,11 @@ def load_version(spark: SparkSession, root: str, number: int | None = None) -> V
         number = known[-1]
     elif number not in known:
         raise ValueError(f"the store has no version {number}")
-    return Version(**json.loads(spark.read.text(_version_file(root, number), wholetext=True).first()[0]))
+    return Version(**commits.read(spark, f"{root}/{VERSIONS_DIR}", number))
 
 
 def _publish(spark: SparkSession, root: str, version: Version) -> None:
-    fs, aside = _fs(spark, f"{root}/{VERSIONS_DIR}/_{uuid.uuid4().hex}")
-    out = fs.create(aside)
-    out.write(bytearray(json.dumps(asdict(version)).encode()))
-    out.close()
-    _, final = _fs(spark, _version_file(root, version.number))
-    if fs.exists(final) or not fs.rename(aside, final):
-        fs.delete(aside, False)
+    if not commits.publish(spark, f"{root}/{VERSIONS_DIR}", version.number, asdict(version)):
         raise VersionConflict(f"version {version.number} exists already")
 
 
