@@ -86,6 +86,14 @@ LOG_RECORDS = (
     "ts timestamp, observed_ts timestamp, severity_number int, severity_text string, "
     f"body string, trace_id string, resource_attributes {ATTRS}, attributes {ATTRS}"
 )
+_HISTOGRAM_BODY = (
+    "value_count bigint, value_sum double, explicit_bounds array<double>, bucket_counts array<bigint>, "
+    "exemplars array<struct<value:double,time:timestamp,trace_id:string,span_id:string>>"
+)
+HISTOGRAM_RECORDS = (
+    f"point_id bigint, received_at timestamp, resource_attributes {ATTRS}, metric string, attributes {ATTRS}, "
+    f"temporality int, start_time timestamp, point_time timestamp, {_HISTOGRAM_BODY}"
+)
 SENSOR_READINGS = (
     "ts timestamp, sid int, value float, flag tinyint")
 SENSOR_BINDINGS = (
@@ -109,6 +117,7 @@ INPUT_TABLES = {
     "metric_payloads": METRIC_PAYLOADS,
     "span_records": SPAN_RECORDS,
     "log_records": LOG_RECORDS,
+    "histogram_records": HISTOGRAM_RECORDS,
     "sensor_readings": SENSOR_READINGS,
     "sensor_bindings": SENSOR_BINDINGS,
     "exporter_configs": EXPORTER_CONFIGS,
@@ -158,3 +167,9 @@ LOGS_STORED = (
     "db string, ts timestamp, observed_ts timestamp, severity_text string, body string, "
     "tags map<string,string>, ts_date date, batch_id string"
 )
+
+# Stored histogram points, and those set aside with a reason.
+HISTOGRAMS_STORED = (
+    "point_id bigint, received_at timestamp, db string, metric string, tags map<string,string>, temporality int, "
+    f"start_time timestamp, point_time timestamp, {_HISTOGRAM_BODY}, reason string, batch_id string"
+)

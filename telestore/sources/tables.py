@@ -9,7 +9,7 @@ from telestore.schemas import INPUT_TABLES, NARROW_METRIC_REQUESTS
 # Tables whose rows carry enough work each (nested requests, spans, logs,
 # landing lines) that a scan yielding fewer tasks than cores is spread out.
 SMALL_SCAN_TASKS = 8
-_SPREAD = {"metric_requests", "metric_payloads", "span_records", "log_records"}
+_SPREAD = {"metric_requests", "metric_payloads", "span_records", "log_records", "histogram_records"}
 
 
 def table_path(data_dir: str, name: str) -> str:
