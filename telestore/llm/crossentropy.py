@@ -27,7 +27,7 @@ from telestore.sources.tables import table_path
 
 #: Words in a block of documents, about, and words behind a task that adds up n-grams.
 BLOCK_WORDS = 1_000_000
-PART_WORDS = 2_000_000
+PART_WORDS = 400_000
 #: Occurrences that smoothing lends every word after every context.
 SMOOTHING = 0.01
 #: Ids of target documents that are sent to every task at most; more are joined by a shuffle.
@@ -99,7 +99,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         edges = [(i << 64) // n_parts for i in range(1, n_parts)]
         cuts = [0, *np.searchsorted(grams, np.array(edges, np.uint64)), len(grams)]
         rows = [{"part": i, "block": table.column("block")[0].as_py(), "grams": _planes(np.diff(grams[a:b], prepend=np.uint64(0))),
-                 "in_target": _planes(in_target[a:b]), "in_other": _planes((in_all - in_target)[a:b])}
+                 "in_target": _planes(in_target[a:b].astype(np.int32)), "in_other": _planes((in_all - in_target)[a:b].astype(np.int32))}
                 for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
         return pa.Table.from_pylist(rows, pa.schema([("part", pa.int64()), ("block", pa.int64()), *[(n, pa.binary()) for n in ("grams", "in_target", "in_other")]]))
 
@@ -109,7 +109,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         ends = np.cumsum([len(g) for g in grams])[:-1]
         totals = {}
         for name in ("in_target", "in_other"):
-            sums = np.bincount(at, np.concatenate([_unplanes(c.as_py(), np.int64) for c in table.column(name)])).astype(np.int64)
+            sums = np.bincount(at, np.concatenate([_unplanes(c.as_py(), np.int32) for c in table.column(name)])).astype(np.int64)
             totals[name] = pa.array([_planes(t) for t in np.split(sums[at], ends)], pa.binary())
         return pa.table({"part": table.column("part"), "block": table.column("block"), **totals})
 
