@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -34,6 +35,8 @@ _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none|aria-
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
+#: Inline elements that only set a word or two apart; their names never cut a sentence.
+FORMATTING = frozenset("b bdi bdo cite code del dfn em i ins kbd mark q s strong sub sup u var".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose end tag may be left out when another of the same kind begins.
 OPTIONAL_END = frozenset("p li dt dd tr td th option".split())
@@ -41,6 +44,8 @@ PAGE_FURNITURE = frozenset("nav footer aside form button header menu dialog fiel
 ARTICLE = frozenset("article main".split())
 #: Elements around the whole page, whose marks tell nothing about a block.
 PAGE = frozenset("html body".split())
+#: Share of a page's words outside links from which a marked element is the page's layout.
+LAYOUT_SHARE = 0.8
 #: Words in class, id and role names that mark what is not the article.
 MARKED = frozenset(
     "ad ads advert advertisement adverts banner banners breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
@@ -64,7 +69,8 @@ def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded and white space joined.
 
     The marks of the main article element and of those around it, such as a
-    layout "with-sidebar", do not count for blocks in an article.
+    layout "with-sidebar", do not count for blocks in an article.  On a page
+    without one, those around nearly the whole page do not count.
     """
     found: list[Block] = []
     # Tag, number of the element if it is marked, and number of the article if it is one, both from 1.
@@ -73,6 +79,7 @@ def blocks(page: str) -> list[Block]:
     # Whether it is an article or else a main element, its words outside links, and the marks on and around it.
     articles: list[tuple[bool, int, list[int]]] = []
     n_marked = 0
+    named: set[int] = set()
     parts: list[str] = []
     linked = links = 0
 
@@ -106,7 +113,8 @@ def blocks(page: str) -> list[Block]:
         if tag == "br":
             parts.append(" ")
             continue
-        if tag in INLINE and not (not piece["end"] and _marks(piece["attributes"])):
+        plain = tag in FORMATTING and not _HIDDEN.search(piece["attributes"])
+        if tag in INLINE and (plain or piece["end"] or not _marks(piece["attributes"])):
             if piece["end"]:
                 _pop(open_tags, tag, close)
             continue
@@ -120,17 +128,30 @@ def blocks(page: str) -> list[Block]:
             furniture = tag in PAGE_FURNITURE and not (tag == "header" and inside)
             marked = tag not in PAGE and (furniture or _marks(piece["attributes"]))
             n_marked += marked
+            if marked and not furniture and not _HIDDEN.search(piece["attributes"]):
+                named.add(n_marked)
             if tag in ARTICLE:
                 articles.append((tag == "article", 0, [m for _, m, _ in open_tags if m] + [n_marked] * marked))
             open_tags.append((tag, n_marked * marked, len(articles) * (tag in ARTICLE)))
     close()
-    around = set(max(articles, key=lambda a: a[:2])[2]) if articles else set()
+    around = set(max(articles, key=lambda a: a[:2])[2]) if articles else _layout(found, marks, named)
     for block, own in zip(found, marks, strict=True):
-        if block.in_article:
+        if block.in_article or not articles:
             block.marked = not around.issuperset(own)
     return found
 
 
+def _layout(found: list[Block], marks: list[list[int]], named: set[int]) -> set[int]:
+    """Marks of ``named`` elements that hold nearly all words of a page, and its first heading if it has one."""
+    held: Counter[int] = Counter()
+    for block, own in zip(found, marks, strict=True):
+        for m in own:
+            held[m] += block.words - block.linked
+    first = next((set(own) for block, own in zip(found, marks, strict=True) if block.heading), named)
+    least = LAYOUT_SHARE * sum(b.words - b.linked for b in found)
+    return {m for m in named & first if held[m] >= least}
+
+
 def _marks(attributes: str) -> bool:
     if not attributes:
         return False

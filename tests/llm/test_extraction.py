@@ -36,6 +36,19 @@ def test_page_without_article_markup():
     assert main_text(page).split("\n") == ["Bridge plan", LONG, "Short line.", LONG]
 
 
+def test_marked_words_stay_in_their_sentence():
+    page = f"<article><p>I saw <em class='share'>this share</em> today. {LONG}<p>{LONG} <em hidden>gone</em></article>"
+    assert main_text(page).split("\n") == [f"I saw this share today. {LONG}", LONG]
+
+
+def test_marks_of_a_layout_around_a_page_without_article():
+    inner = f"<h1>Bridge plan</h1><p>{LONG}<p>{LONG}<p>{LONG}<p>{LONG}"
+    for page in (f"<div class='header-fixed'>{MENU}{inner}</div>", f"<div class='header-fixed'><div id='no-sidebar'>{inner}</div><div class=ad>Buy</div></div>"):
+        assert main_text(page).split("\n") == ["Bridge plan", *[LONG] * 4]
+    comments = f"<div class=comments>{f'<p>{LONG}' * 30}</div>"
+    assert main_text(f"{inner}</p>{comments}").split("\n") == ["Bridge plan", *[LONG] * 4]
+
+
 def test_odd_pages(spark):
     assert [main_text(p) for p in (None, "", " ", "<", "<!-- never closed", "<article><p title=x never closed")] == [""] * 6
     start = time.time()
