@@ -2,7 +2,9 @@
 
 import random
 
-from telestore.llm.repeats import MATCH_BYTES, remove_repeats
+import numpy as np
+
+from telestore.llm.repeats import MATCH_BYTES, pieces, remove_repeats, repeated_seeds
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -44,3 +46,13 @@ def test_short_texts_only(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_text_without_repeats_is_not_sent(spark):
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared, alone = text(2_000), [text(20_000) for _ in range(4)]
+    found = repeated_seeds(spark.createDataFrame([(shared + alone[0],), (alone[1],), (alone[2] + shared,), (alone[3],), (None,)], "text string"), 84_000)
+    seeds = lambda t: pieces(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[2]
+    assert found.holds(seeds(shared)).all()
+    assert found.holds(seeds(alone[1])).mean() < 0.01
