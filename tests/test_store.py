@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from telestore.plans.ingest import IngestOptions, ingest_batch, registry_now
 from telestore.store import layout
 from telestore.store.maintenance import compact_days, payload_chunks, retention_plan, ttl_filter
 from telestore.streaming import jobs
-from telestore.workspace import new_run_dir
+from telestore.workspace import new_run_dir, work_root
 
 from builders import attrs, metric, npoint, requests_df, resource
 
@@ -158,3 +159,14 @@ def test_streams_and_batches_share_a_store(spark, tmp_path):
     assert series.where("buckets > 1").count() == 0
     counts = layout.read_counts(spark, root).agg(F.sum("rows_in_batch")).first()[0]
     assert counts == 16
+
+
+def test_no_second_copy_of_the_points_is_left(spark):
+    root, size = new_run_dir(spark, "test-store"), 500_000
+    long = resource(attrs(**{"service.name": "api", "note": "x" * size}), [metric("lat", "gauge", [npoint(1.0)])])
+    req = requests_df(spark, [(1, T0, "gw", [long])])
+    files = lambda: {os.path.join(d, n) for d, _, names in os.walk(work_root(spark)) for n in names}
+    before = files()
+    ingest_batch(spark, req, root, "b-1")
+    assert layout.read_points(spark, root).count() == 1
+    assert sum(os.path.getsize(f) for f in files() - before if not f.startswith(root)) < size
