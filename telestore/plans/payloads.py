@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telestore.plans.ingest import edge_settings
@@ -22,38 +26,63 @@ def point_line(points: DataFrame) -> Column:
 
 
 def pack_payloads(points: DataFrame, max_lines: int, max_bytes: int) -> DataFrame:
-    """Every point as a line of exactly one payload (db, payload_id, body) of its database.
+    """Every point as a line of exactly one payload (payload_id, body, db) of its database.
 
     A body has at most ``max_lines`` lines and ``max_bytes`` bytes in UTF-8,
     line ends included; only a single line can be longer.  The points of a
     database are dealt to groups of about GROUP_PAYLOADS payloads, so a busy
-    database spreads over many tasks.  In a group, a running sum of bytes is
-    cut at every half limit: what begins in one half, each line being no
-    longer than that, fits a payload.  Longer lines travel alone.  So there
-    are at most about three times as many payloads as the limits require.
+    database spreads over many tasks.  A task fills one payload after the
+    other and holds only that one.  Each begins where the next line would
+    pass a limit, so there are at most about three times as many payloads as
+    the limits require.
     """
     if max_lines < 1 or max_bytes < 1:
         raise ValueError("payload limits must be positive")
-    half = max(1, max_bytes // 2)
     spread = F.xxhash64("request_id", "received_at", "resource_pos", "metric_pos", "point_pos")
-    lines = points.select("db", spread.alias("spread"), point_line(points).alias("line")).withColumn("size", F.octet_length("line") + 1)
+    lines = points.select("db", spread.alias("spread"), F.concat(point_line(points), F.lit("\n")).alias("line")).withColumn("size", F.octet_length("line"))
     totals = lines.groupBy("db").agg(F.greatest(F.count("*") / max_lines, F.sum("size") / max_bytes).alias("least"))
-    dealt = lines.join(totals, "db").withColumn("part", F.pmod("spread", F.ceil(F.col("least") / GROUP_PAYLOADS)))
-    alone = F.col("size") > half
-    order = Window.partitionBy("db", "part", alone).orderBy("spread", "line")
-    placed = dealt.withColumns({
-        "nth": F.row_number().over(order) - 1,
-        "start": F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"),
-    })
-    place = F.when(alone, F.concat(F.lit("x"), F.col("nth"))).otherwise(
-        F.concat_ws(".", F.floor(F.col("start") / half), F.floor(F.col("nth") / max_lines)))
-    return placed.groupBy("db", F.concat_ws("/", "db", "part", place).alias("payload_id")).agg(
-        F.concat(F.array_join(F.collect_list("line"), "\n"), F.lit("\n")).alias("body"))
+    part = F.pmod("spread", F.ceil(F.col("least") / GROUP_PAYLOADS))
+    dealt = lines.join(F.broadcast(totals), "db").select("db", F.concat_ws("/", "db", part).alias("place"), "line", "size")
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, db, number, held, n, size = None, None, 0, [], 0, 0
+
+        def payload() -> pa.RecordBatch:
+            return pa.record_batch({"payload_id": [f"{place}/{number}"], "body": ["".join(held)], "db": [db]})
+
+        for batch in batches:
+            dbs, places, line, sizes = batch.columns
+            total = np.concatenate([[0], np.cumsum(sizes.to_numpy(), dtype=np.int64)])
+            ends = np.append(np.flatnonzero(np.diff(places.dictionary_encode().indices.to_numpy())) + 1, len(places))
+            at = 0
+            for end in ends[ends > 0]:
+                if places[at].as_py() != place:
+                    if held:
+                        yield payload()
+                    place, db, number, held, n, size = places[at].as_py(), dbs[at].as_py(), 0, [], 0, 0
+                while at < end:
+                    fitting = int(np.searchsorted(total, total[at] + max_bytes - size, "right")) - 1
+                    upto = min(int(end), at + max_lines - n, fitting)
+                    if upto <= at and held:
+                        yield payload()
+                        number, held, n, size = number + 1, [], 0, 0
+                        continue
+                    upto = max(upto, at + 1)
+                    held += line.slice(at, upto - at).to_pylist()
+                    n, size, at = n + upto - at, size + int(total[upto] - total[at]), upto
+        if held:
+            yield payload()
+
+    return dealt.repartition("place").sortWithinPartitions("place").mapInArrow(fill, PAYLOADS)
 
 
 def write_payloads(points: DataFrame, path: str, max_lines: int, max_bytes: int) -> None:
-    """Write the payloads of ``points`` to ``path``; a repeated export replaces those of its databases."""
-    layout.write_batches(pack_payloads(points, max_lines, max_bytes), path, ["db"])
+    """Write the payloads of ``points`` to ``path``; a repeated export replaces those of its databases.
+
+    A row can be as large as a payload, so the writer looks at its memory after every row.
+    """
+    each = {f"parquet.{part}.size.row.check.{bound}": "1" for part in ("page", "block") for bound in ("min", "max")}
+    layout.write_batches(pack_payloads(points, max_lines, max_bytes), path, ["db"], each)
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:

@@ -43,3 +43,12 @@ def test_limits_hold_and_points_read_back(spark, tmp_path):
 def test_limits_must_be_positive(spark):
     with pytest.raises(ValueError):
         pack_payloads(points(spark), 0, 10)
+
+
+def test_payloads_are_filled(spark):
+    """Lines of equal length need no more payloads than their bytes do."""
+    rows = [(i, T0, 0, 0, 0, "d", "m", T0, 1.0, {"k": f"{i:04d}"}, {}) for i in range(150)]
+    df = spark.createDataFrame(rows, points(spark).schema)
+    line = len(pack_payloads(df, 1, 10_000).first().body)
+    packed = pack_payloads(df, 1_000, 10 * line + line // 2).collect()
+    assert sorted(r.body.count("\n") for r in packed) == [10] * 15
