@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telestore.operators.logs import log_table as project_logs
 from telestore.plans.ingest import IngestOptions, ingest_batch
-from telestore.plans.ingest_json import split_lines
+from telestore.plans.ingest_json import ingest_lines
 from telestore.plans.traces import LOG_DIMENSIONS, TraceConfig, export_span_batch, write_logs
 from telestore.schemas import INPUT_TABLES
 
@@ -71,12 +71,7 @@ def metric_batches(spark: SparkSession, root: str, options: IngestOptions) -> Ba
 
 def json_batches(spark: SparkSession, root: str, options: IngestOptions) -> BatchFn:
     """Micro-batch job for landed lines carrying an ``arrival`` column."""
-
-    def process(batch: DataFrame, batch_id: str) -> None:
-        requests, bad = split_lines(batch, F.col("arrival"))
-        ingest_batch(spark, requests, root, batch_id, options, extra_rejects=bad)
-
-    return process
+    return lambda batch, batch_id: ingest_lines(spark, batch, root, batch_id, F.col("arrival"), options)
 
 
 def with_arrival(lines: DataFrame) -> DataFrame:
