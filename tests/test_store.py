@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
-from telestore.operators.registry import TableSettings, column_name
-from telestore.plans.ingest import IngestOptions, ingest_batch, registry_now
+from telestore.operators.registry import TableSettings, column_name, observed_columns
+from telestore.operators.routing import routed_points
+from telestore.plans.ingest import REQUEST_ORDER, IngestOptions, ingest_batch, registry_now
 from telestore.store import layout
 from telestore.store.maintenance import compact_days, payload_chunks, retention_plan, ttl_filter
 from telestore.streaming import jobs
@@ -170,3 +172,14 @@ def test_no_second_copy_of_the_points_is_left(spark):
     ingest_batch(spark, req, root, "b-1")
     assert layout.read_points(spark, root).count() == 1
     assert sum(os.path.getsize(f) for f in files() - before if not f.startswith(root)) < size
+
+
+def test_columns_are_exchanged_by_key_not_by_key_set(spark, capsys):
+    # made-up points of one metric, each with a tag of its own
+    points = [npoint(1.0, a=attrs(**{f"tag{i}": "x"})) for i in range(5)]
+    rows = [(i, T0 + dt.timedelta(hours=i), "gw", [resource(attrs(**{"service.name": "api"}), [metric("lat", "gauge", points[::1 - 2 * i])])]) for i in (1, 0)]
+    found = observed_columns(routed_points(requests_df(spark, rows)), REQUEST_ORDER)
+    assert {(r.key, r.first_key) for r in found.collect()} == {("service.name", True), ("tag0", True), *((f"tag{i}", False) for i in range(1, 5))}
+    found.explain()
+    exchanged = re.findall(r"hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    assert exchanged and {name.split("#")[0] for by in exchanged for name in by.split(", ")} <= {"db", "metric", "key", "role"}
