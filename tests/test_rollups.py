@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from telestore.plans.metric_store import hourly_rollup
+from telestore.plans.metric_store import estimated_series, hourly_rollup
 from telestore.plans.reports import late_arrivals
 from telestore.plans.span_reports import hourly_latency, service_calls
 from telestore.schemas import SPAN_RECORDS
@@ -57,3 +57,13 @@ def test_late_arrivals_by_sender(spark):
     rows = [("a", T0, ago(3600)), ("a", T0, ago(3600.5)), ("a", T0, ago(-60)), ("a", T0, ago(-60.25)), ("a", T0, None), (None, T0, None)]
     out = late_arrivals(spark.createDataFrame(rows, "sender string, received_at timestamp, point_time timestamp")).collect()
     assert {tuple(r) for r in out} == {("a", 5, 1, 1, 1, -60.25, 3600.5), (None, 1, 1, 0, 0, None, None)}
+
+
+def test_estimated_series_of_small_and_large_tables(spark, capsys):
+    points = spark.range(30_000).selectExpr("'db' as db", "if(id < 3, 'small', 'large') as metric", "map('host', cast(id % 9000 as string)) as tags")
+    found = estimated_series(points)
+    rows = {r.metric: r for r in found.collect()}
+    assert (rows["small"].n_points, rows["small"].n_series_est) == (3, 3)
+    assert rows["large"].n_points == 29_997 and abs(rows["large"].n_series_est - 9_000) <= 450
+    found.explain()
+    assert "hll_sketch_agg" in capsys.readouterr().out
