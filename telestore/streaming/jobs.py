@@ -26,7 +26,7 @@ from telestore.operators.logs import log_table as project_logs
 from telestore.plans.ingest import IngestOptions, ingest_batch
 from telestore.plans.ingest_json import ingest_lines
 from telestore.plans.traces import LOG_DIMENSIONS, TraceConfig, export_span_batch, write_logs
-from telestore.schemas import INPUT_TABLES
+from telestore.schemas import INPUT_TABLES, NARROW_METRIC_REQUESTS
 
 DEFAULT_FILES_PER_TRIGGER = 4
 
@@ -38,9 +38,12 @@ def stream_batch_id(stream_id: str, epoch_id: int) -> str:
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """A stream of Parquet files of one input table, oldest first, bounded per trigger."""
+    """A stream of Parquet files of one input table, oldest first, bounded per trigger.
+
+    Of metric requests only the members that the ingest uses are read.
+    """
     return (
-        spark.readStream.schema(INPUT_TABLES[table])
+        spark.readStream.schema(NARROW_METRIC_REQUESTS if table == "metric_requests" else INPUT_TABLES[table])
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
         .parquet(folder)

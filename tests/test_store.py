@@ -7,10 +7,12 @@ import os
 import re
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from telestore.operators.registry import TableSettings, column_name, observed_columns
 from telestore.operators.routing import routed_points
 from telestore.plans.ingest import REQUEST_ORDER, IngestOptions, ingest_batch, registry_now
+from telestore.schemas import NARROW_METRIC_REQUESTS
 from telestore.store import layout
 from telestore.store.maintenance import compact_days, payload_chunks, retention_plan, ttl_filter
 from telestore.streaming import jobs
@@ -183,3 +185,8 @@ def test_columns_are_exchanged_by_key_not_by_key_set(spark, capsys):
     found.explain()
     exchanged = re.findall(r"hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
     assert exchanged and {name.split("#")[0] for by in exchanged for name in by.split(", ")} <= {"db", "metric", "key", "role"}
+
+
+def test_streams_read_only_the_members_that_ingest_uses(spark, tmp_path):
+    source = jobs.file_stream(spark, str(tmp_path), "metric_requests")
+    assert source.schema == StructType.fromDDL(NARROW_METRIC_REQUESTS)
