@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from telestore.operators.registry import TableSettings, column_name, observed_columns
-from telestore.operators.routing import routed_points
+from telestore.operators.routing import reject_rows, routed_points
 from telestore.plans.ingest import REQUEST_ORDER, IngestOptions, ingest_batch, registry_now
 from telestore.schemas import NARROW_METRIC_REQUESTS
 from telestore.store import layout
@@ -190,3 +190,13 @@ def test_columns_are_exchanged_by_key_not_by_key_set(spark, capsys):
 def test_streams_read_only_the_members_that_ingest_uses(spark, tmp_path):
     source = jobs.file_stream(spark, str(tmp_path), "metric_requests")
     assert source.schema == StructType.fromDDL(NARROW_METRIC_REQUESTS)
+
+
+def test_rejects_are_found_in_one_pass(spark, capsys):
+    # made-up requests: a resource without a service, and nameless metrics of one with a service
+    served = resource(attrs(**{"service.name": "api"}), [metric("lat", "gauge", [npoint(1.0)])], [metric(None, "gauge", [npoint(1.0), npoint(2.0)]), metric("", "sum", [npoint(3.0)])])
+    rows = [(1, T0, "gw", [resource(attrs(host="a"), [metric("lat", "gauge", [npoint(1.0)])]), served]), (2, T0, "gw", [resource(attrs(**{"service.name": "api"}), [metric("lat")])])]
+    found = reject_rows(requests_df(spark, rows))
+    assert [(r.request_id, r.resource_pos, r.metric_pos, r.reason, r.n_points) for r in found.orderBy("resource_pos").collect()] == [(1, 0, None, "no_service", 1), (1, 1, 1, "no_metric_name", 2)]
+    found.explain()
+    assert capsys.readouterr().out.count("Scan") == 1
