@@ -9,8 +9,9 @@ import re
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from telestore.operators.registry import TableSettings, column_name, observed_columns
-from telestore.operators.routing import reject_rows, routed_points
+from telestore.operators.registry import TableSettings, column_name, listed_columns, observed_columns
+from telestore.operators.routing import keys_of_metrics, reject_rows, routable_metrics, routed_points
+from telestore.plans import ingest
 from telestore.plans.ingest import REQUEST_ORDER, IngestOptions, ingest_batch, registry_now
 from telestore.schemas import NARROW_METRIC_REQUESTS
 from telestore.store import layout
@@ -18,7 +19,7 @@ from telestore.store.maintenance import compact_days, payload_chunks, retention_
 from telestore.streaming import jobs
 from telestore.workspace import new_run_dir, work_root
 
-from builders import attrs, metric, npoint, requests_df, resource
+from builders import attrs, dpoint, metric, npoint, requests_df, resource, s
 
 T0 = dt.datetime(2026, 11, 2, 1, 0, tzinfo=dt.timezone.utc)
 
@@ -187,6 +188,26 @@ def test_columns_are_exchanged_by_key_not_by_key_set(spark, capsys):
     assert exchanged and {name.split("#")[0] for by in exchanged for name in by.split(", ")} <= {"db", "metric", "key", "role"}
 
 
+def test_a_batch_keeps_one_row_per_metric_for_its_columns(spark, monkeypatch):
+    # made-up points: keys that repeat, are null, shared with the resource or only on a later point
+    points = [npoint(1.0, a=[*attrs(a="x", host="p"), {"key": None, "value": s("x")}]), npoint(2.0, a=[*attrs(b=""), *attrs(b="y")]), npoint(3.0) | {"attributes": None}]
+    tags = attrs(**{"service.name": "api", "host": "h", "none": ""})
+    metrics = [metric("lat", "gauge", points, attrs(unit="ms")), metric("idle", "sum"), metric("size", "histogram", [dpoint(1.0, a=attrs(c="z"))]), metric("untyped")]
+    requests = requests_df(spark, [(i, T0 + dt.timedelta(hours=i), "gw", [resource(tags, metrics[::1 - 2 * i])]) for i in (1, 0)])
+    kept = keys_of_metrics(routable_metrics(requests))
+    assert sorted((r.metric, r.n_points) for r in kept.collect()) == [("lat", 3)] * 2 + [("size", 1)] * 2
+    listed = lambda df: sorted(map(tuple, df.select("db", "metric", "key", "role", "first_seen", "first_key").collect()))
+    assert listed(listed_columns(kept, REQUEST_ORDER)) == listed(observed_columns(routed_points(requests), REQUEST_ORDER))
+
+    rows = []
+    keep = ingest.stored
+    monkeypatch.setattr(ingest, "stored", lambda df, name: rows.append(df.count()) or keep(df, name))
+    root = new_run_dir(spark, "test-store")
+    ingest_batch(spark, requests, root, "b-1")
+    assert rows == [4] and layout.read_points(spark, root).count() == 8
+    assert {(r.metric, r.rows_added) for r in layout.read_counts(spark, root).collect()} == {("lat", 6), ("size", 2)}
+
+
 def test_streams_read_only_the_members_that_ingest_uses(spark, tmp_path):
     source = jobs.file_stream(spark, str(tmp_path), "metric_requests")
     assert source.schema == StructType.fromDDL(NARROW_METRIC_REQUESTS)
